@@ -32,9 +32,10 @@ def carry_forward(
     """For each row, the last non-null `marker` among rows with the same key at or before it.
 
     `order` must order rows within a key totally (ties make the answer ambiguous). Rows with a
-    null key get a null result. The marker may be any type, a struct included.
+    null key get a null result; they stay in the same plan (range partitioning spreads them over
+    partitions like any other key) so the input is computed once.
     """
-    keyed = df.where(F.col(key).isNotNull())
+    keyed = df
     if partitions:
         ranged = keyed.repartitionByRange(partitions, F.col(key), *[F.col(c) for c in order])
     else:
@@ -55,9 +56,8 @@ def carry_forward(
     block_carry = blocks.withColumn(
         _INCOMING, F.last(F.col(_BLOCK), ignorenulls=True).over(earlier)
     ).select(_PART, key, _INCOMING)
+    value = F.coalesce(F.col(_LOCAL), F.col(_INCOMING))
     out = local.join(block_carry, [_PART, key], "left").withColumn(
-        output, F.coalesce(F.col(_LOCAL), F.col(_INCOMING))
+        output, F.when(F.col(key).isNotNull(), value)
     )
-    nulls = df.where(F.col(key).isNull()).withColumn(output, F.lit(None).cast(out.schema[output].dataType))
-    cols = df.columns + [output]
-    return out.select(*cols).unionByName(nulls.select(*cols))
+    return out.select(*df.columns, output)

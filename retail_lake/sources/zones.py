@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,13 +53,16 @@ def scan_raw_range(
 
 
 def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """Load a table, or None when its path does not exist. Any other failure propagates."""
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    """Load a table, or None when its path does not exist. Any other failure propagates:
+    a corrupt or unreadable table is an error, never an absent input."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.format(fmt).load(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def read_table(
