@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.operators import clean, dedup, profile, quality
+from retail_lake.operators import approx, clean, dedup, profile, quality
 from retail_lake.operators.union import union_sources
 from retail_lake.operators.retention import apply_retention
 from retail_lake.plans import gold, reports, suites
 from retail_lake.plans.registry import MODEL_REGISTRY, build_all_models, build_model, runs_frame as model_runs_frame
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
-from retail_lake.session import lake_root
+from retail_lake.session import checkpoint_dir, lake_root
 from retail_lake.settings import DEFAULT_AS_OF, RAW_TABLES
 from retail_lake.sources.zones import read_table, scan_raw, scan_raw_range, write_gold, write_table
 
@@ -453,3 +453,34 @@ def quality_gate(spark: SparkSession, raw_dir: str, tag: str = "dev", as_of: dt.
         raise ValueError(f"unknown quality tag {tag!r}; expected 'dev' or 'prod'")
     results = quality.gate_row(spark, quality.stack(spark, parts))
     return _write_quality(spark, raw_dir, f"quality_gate_{tag}", results)
+
+
+# ------------------------------------------------------------------ identity and approximate reports
+
+
+def identity_graph(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Identity clusters of visitors, customers and contacts from logins and shared e-mails."""
+    from retail_lake.plans.identity import identity_graph as build
+
+    checkpoint_dir(spark)
+    return build(
+        scan_raw(spark, raw_dir, "web_sessions"),
+        scan_raw(spark, raw_dir, "web_events"),
+        scan_raw(spark, raw_dir, "shop_customers"),
+        scan_raw(spark, raw_dir, "crm_contacts"),
+    )
+
+
+def approx_daily_visitors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact daily events and estimated distinct visitors."""
+    return approx.approx_daily_visitors(scan_raw(spark, raw_dir, "web_events"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per source."""
+    return approx.approx_order_value_quantiles(_silver(spark, raw_dir, "silver_orders"))
+
+
+def approx_top_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 most viewed page URLs."""
+    return approx.approx_top_pages(scan_raw(spark, raw_dir, "web_events"))
