@@ -21,7 +21,9 @@ from retail_lake.plans.registry import MODEL_REGISTRY, build_all_models, build_m
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
 from retail_lake.session import checkpoint_dir, lake_root
 from retail_lake.settings import DEFAULT_AS_OF, RAW_TABLES
-from retail_lake.sources.zones import read_table, scan_raw, scan_raw_range, write_gold, write_table
+from retail_lake.functions.columns import to_utc
+from retail_lake.sources import api
+from retail_lake.sources.zones import Stage, read_table, scan_raw, scan_raw_range, write_gold, write_raw, write_table
 
 
 def _silver(spark: SparkSession, raw_dir: str, name: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -484,3 +486,31 @@ def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame
 def approx_top_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 20 most viewed page URLs."""
     return approx.approx_top_pages(scan_raw(spark, raw_dir, "web_events"))
+
+
+# ------------------------------------------------------------------ paged APIs
+
+
+def decode_api_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Records out of stored API pages; undecodable pages are written to a rejects table."""
+    records, rejects = api.decode_api_records(scan_raw(spark, raw_dir, "api_pages"))
+    write_table(rejects.coalesce(1), _zone(spark, raw_dir, "rejects", "api_pages"))
+    return records
+
+
+def walk_api_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every page visited from each first page, following next-page links to the end or a loop."""
+    stage = Stage(spark, checkpoint_dir(spark))
+    walks = api.walk_pages(scan_raw(spark, raw_dir, "api_pages"), stage)
+    path = _zone(spark, raw_dir, "work", "walk_api_pages")
+    write_table(walks, path)
+    stage.close()
+    return read_table(spark, path, walks.schema)
+
+
+def land_commerce_feed(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stored order pages of all commerce platforms landed as one typed raw orders table."""
+    orders = api.commerce_orders(scan_raw(spark, raw_dir, "api_pages"), as_of)
+    path = _zone(spark, raw_dir, "raw", "commerce_orders")
+    write_raw(orders, path)
+    return read_table(spark, path, orders.schema).where(F.col("_ingestion_date") == F.lit(to_utc(as_of).date()))

@@ -102,12 +102,20 @@ def write_table(
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
-    rows = int(obs.get["rows"])
+    rows = observed_rows(obs)
     if rows == 0 and partition_by and mode == "overwrite" and not dynamic:
         df.limit(0).coalesce(1).write.format(fmt).mode("overwrite").save(path)
     return rows
 
 
+def observed_rows(obs: Observation) -> int:
+    """Rows seen by an observation; a plan the optimizer proved empty reports no metrics."""
+    try:
+        return int(obs.get["rows"])
+    except Exception:  # no metrics row: the write had no input partitions at all
+        return 0
+
+
 def write_raw(df: DataFrame, path: str, *, replace_days: bool = True) -> int:
     """Land rows in a raw table partitioned by _ingestion_date and _source_system.
 
@@ -142,3 +150,35 @@ def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+class Stage:
+    """Intermediate tables of an iterative job, written to the shared checkpoint folder.
+
+    Writing a round's result and reading it back cuts the lineage (a lost executor recomputes one
+    round, not all of them) and gives the optimizer the real size of the data, which keeps plan
+    statistics from compounding over many rounds of joins. The folder is created by this object
+    and removed by close().
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = f"{root.rstrip('/')}/stage-{uuid.uuid4().hex}"
+        self.count = 0
+
+    def put(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        fs, hpath = hadoop_fs(self.spark, self.root)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+
+    def __enter__(self) -> "Stage":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
