@@ -44,12 +44,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64("a", "b") % F.lit(1 << 40)), F.lit(0)).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"])
+def _is_stars(edges: DataFrame) -> bool:
+    """Exact stop test: every larger node a has one parent b, and no parent has a parent itself.
+
+    Then the edges are disjoint stars around their smallest nodes, which are the components.
+    Costs one aggregate and one semi-join over the edge list.
+    """
+    parents = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    if not parents.where(F.col("n") > 1).isEmpty():
+        return False
+    nested = edges.join(parents.select(F.col("a").alias("b")), "b", "left_semi")
+    return nested.isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -64,13 +69,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         .distinct()
         .checkpoint()
     )
-    last = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        now = _fingerprint(current)
-        if now == last:
+        if _is_stars(current):
             break
-        last = now
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every edge is (node, root) with root the smallest node of its component.
