@@ -514,3 +514,56 @@ def land_commerce_feed(spark: SparkSession, raw_dir: str, as_of: dt.datetime = D
     path = _zone(spark, raw_dir, "raw", "commerce_orders")
     write_raw(orders, path)
     return read_table(spark, path, orders.schema).where(F.col("_ingestion_date") == F.lit(to_utc(as_of).date()))
+
+
+# ------------------------------------------------------------------ per-source rules and user models
+
+
+def source_hook(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current orders with a per-source rule between cleaning and deduplication: channel codes
+    lower-cased and currency codes upper-cased, written as the silver orders table."""
+    from retail_lake.plans.silver import canonical_codes
+
+    spec = SILVER_SPECS["silver_orders"]
+    path = _zone(spark, raw_dir, "silver", "ecommerce_orders_canonical")
+    run_silver(spark, raw_dir, spec, path, as_of, hook=canonical_codes)
+    like = to_silver(scan_raw(spark, raw_dir, spec.source), spec, as_of, hook=canonical_codes)
+    return read_silver(spark, path, like)
+
+
+# A user model given as SQL text over named silver inputs: daily orders and revenue per currency
+# and payment state, from current orders.
+ORDERS_BY_CURRENCY_SQL = """
+SELECT CAST(order_date AS DATE) AS report_date,
+       currency,
+       financial_status,
+       COUNT(order_id) AS order_count,
+       SUM(total_amount) AS revenue
+FROM {ecommerce_orders}
+GROUP BY CAST(order_date AS DATE), currency, financial_status
+"""
+
+
+def custom_model(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Register a user-defined SQL model over current orders, build it into gold and return it."""
+    from retail_lake.plans.registry import read_model, register_model, sql_model
+
+    model = register_model(
+        sql_model("orders_by_currency", "date_currency_status", ("ecommerce_orders",), ORDERS_BY_CURRENCY_SQL)
+    )
+    silver_base = f"{lake_root(spark, raw_dir)}/silver"
+    run_silver(spark, raw_dir, SILVER_SPECS["silver_orders"], f"{silver_base}/ecommerce_orders", as_of)
+    gold_path = _zone(spark, raw_dir, "gold", model.name)
+    build_model(spark, model.name, silver_base, gold_path)
+    return read_table(spark, gold_path).select("report_date", "currency", "financial_status", "order_count", "revenue")
+
+
+def daily_refresh(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily run over a raw folder: silver, quality gate, gold; one run-log row per table."""
+    from retail_lake.plans.refresh import RefreshLayout, daily_refresh as run
+
+    layout = RefreshLayout.under(f"{lake_root(spark, raw_dir)}/daily")
+    log = run(spark, raw_dir, layout, as_of)
+    path = f"{lake_root(spark, raw_dir)}/daily/runlog/daily_refresh"
+    write_table(log.coalesce(1), path)
+    return read_table(spark, path, log.schema)

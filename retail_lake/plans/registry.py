@@ -106,6 +106,9 @@ for _model in (
 ):
     register_model(_model)
 
+# The models the daily run builds, in order; user models registered later are built on request.
+STANDARD_MODELS = tuple(MODEL_REGISTRY)
+
 MODEL_RUN_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -227,3 +230,33 @@ def append_run_log(spark: SparkSession, run_log: str, run: ModelRun, as_of: dt.d
 
 def runs_frame(spark: SparkSession, runs: list[ModelRun]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in runs], MODEL_RUN_SCHEMA)
+
+
+PRESENCE_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("present", T.BooleanType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
+
+
+def input_presence(spark: SparkSession, silver_base: str, names: tuple[str, ...]) -> DataFrame:
+    """One row per input name: whether its path exists and, if so, its row count.
+
+    A missing path is an absent input; a path that exists but cannot be read raises. The counts
+    of all present inputs are one union of per-table aggregates, run as a single job.
+    """
+    inputs = load_inputs(spark, silver_base, names)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("name"), F.lit(True).alias("present"), "row_count"
+        )
+        for name, df in inputs.items()
+        if df is not None
+    ]
+    absent = [(name, False, None) for name, df in inputs.items() if df is None]
+    out = spark.createDataFrame(absent, PRESENCE_SCHEMA)
+    for part in parts:
+        out = out.unionByName(part)
+    return out

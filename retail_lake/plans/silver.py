@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lake.functions.columns import strip_spaces
-from retail_lake.operators.clean import drop_null_rows, stamp_processing, trim_strings
+from retail_lake.operators.clean import cast_types, drop_null_rows, stamp_processing, trim_strings
 from retail_lake.operators.dedup import dedup_exact, dedup_latest
 from retail_lake.settings import DEFAULT_AS_OF
-from retail_lake.sources.zones import read_table, scan_raw, write_silver
+from retail_lake.sources.zones import read_table, scan_raw, write_silver, write_table
 
 SourceHook = Callable[[DataFrame], DataFrame]
 
@@ -182,3 +182,17 @@ def normalised_campaign(col) -> F.Column:
     """Campaign code for reporting: stripped, lower-cased, '(none)' when null or empty."""
     key = F.lower(strip_spaces(col))
     return F.when(key.isNull() | (key == F.lit("")), F.lit("(none)")).otherwise(key)
+
+
+def cast_with_rejects(df: DataFrame, types, rejects_path: str) -> DataFrame:
+    """Cast text columns to declared types; rows that fail are written to rejects_path with the
+    names of the failing columns, and the kept rows (cast) are returned."""
+    kept, rejected = cast_types(df, types)
+    write_table(rejected, rejects_path)
+    return kept
+
+
+def canonical_codes(df: DataFrame) -> DataFrame:
+    """A per-source rule for commerce orders: channel codes lower case, currency codes upper case,
+    so 'Email' and 'email' report as one channel."""
+    return df.withColumns({"channel": F.lower(F.col("channel")), "currency": F.upper(F.col("currency"))})
