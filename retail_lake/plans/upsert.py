@@ -68,17 +68,19 @@ def merge_batch(
 ) -> tuple[MergeResult, DataFrame]:
     """Merge raw order rows (cleaned and reduced to the newest per order here) into the table.
 
-    Returns the merge result and the displaced stored versions (order_id, order_date, channel,
-    source of each replaced row), which callers maintaining aggregates use to find what changed.
+    Returns the merge result and the winning rows: the batch rows now stored, each with
+    _displaced, the stored version it replaced (order_id, order_date, channel, source; null for a
+    new order), which callers maintaining aggregates use to find what changed.
     """
     incoming = to_silver(batch, SILVER_SPECS["silver_orders"], as_of)
     stored = read_optional(spark, path)
     columns = incoming.columns
     if stored is None:
         rows = create_table(incoming, path)
-        empty = incoming.select(KEY, "order_date", "channel", "source").limit(0)
+        nothing = F.lit(None).cast("struct<order_id:bigint,order_date:timestamp,channel:string,source:string>")
+        winners = incoming.withColumns({LAYOUT: F.col("_ingestion_date"), "_displaced": nothing})
         days = sorted({r[0] for r in incoming.select("_ingestion_date").distinct().collect()})
-        return MergeResult(rows, days), empty
+        return MergeResult(rows, days), winners
     keys = stored.select(KEY, "updated_at", "_ingestion_date", "_raw_filename", LAYOUT, "order_date", "channel", "source")
     matched = incoming.alias("n").join(keys.alias("o"), F.col(f"n.{KEY}").eqNullSafe(F.col(f"o.{KEY}")), "left")
     is_new = F.col(f"o.{LAYOUT}").isNull()
@@ -95,7 +97,7 @@ def merge_batch(
     # Partition values touched by this batch: at most one per landing day, a short list.
     days = sorted(r[0] for r in winners.select(LAYOUT).distinct().collect() if r[0] is not None)
     if not days:
-        return MergeResult(0, []), winners.select("_displaced.*").limit(0)
+        return MergeResult(0, []), winners
     kept = stored.where(F.col(LAYOUT).isin(days)).alias("s").join(
         winners.select(KEY).alias("w"), F.col(f"s.{KEY}").eqNullSafe(F.col(f"w.{KEY}")), "left_anti"
     )
@@ -103,8 +105,7 @@ def merge_batch(
     # so the partitions read here are intact until the whole job has succeeded.
     merged = kept.unionByName(winners.drop("_displaced"))
     rows = write_table(merged, path, (LAYOUT,), mode="overwrite", dynamic=True, rebalance=True)
-    displaced = winners.where(F.col("_displaced").isNotNull()).select("_displaced.*")
-    return MergeResult(rows, days), displaced
+    return MergeResult(rows, days), winners
 
 
 def applied_days(spark: SparkSession, log_path: str) -> set[dt.date]:

@@ -250,27 +250,33 @@ def daily_revenue_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stage = Stage(spark, stage_root)
         try:
-            _, displaced = merge_batch(spark, orders_path, batch, stage)
-            merged = read_current(spark, orders_path)
-            touched = stage.put(
-                displaced.select(utc_date(F.col("order_date")).alias("d")).unionByName(
-                    to_silver_days(batch)
-                ).distinct()
+            _, winners = merge_batch(spark, orders_path, batch, stage)
+            # Report days touched: those of the stored versions and of the versions they replaced.
+            touched = winners.select(utc_date(F.col("order_date")).alias("d")).unionByName(
+                winners.where(F.col("_displaced").isNotNull()).select(
+                    utc_date(F.col("_displaced.order_date")).alias("d")
+                )
             )
-            values = [r["d"] for r in touched.collect()]
+            values = [r["d"] for r in touched.distinct().collect()]
             days = sorted(d for d in values if d is not None)
-            fresh = revenue_for_days(merged, days, any(d is None for d in values)).withColumn("_empty", F.lit(False))
-            fresh = stage.put(fresh)
-            present = {r["report_date"] for r in fresh.select("report_date").distinct().collect()}
-            gone = [(d,) for d in days if d not in present]
-            if gone:
-                markers = spark.createDataFrame(gone, "report_date date").select(
+            fresh = revenue_for_days(read_current(spark, orders_path), days, any(d is None for d in values))
+            fresh = fresh.withColumn("_empty", F.lit(False))
+            markers = (
+                spark.createDataFrame([(d,) for d in days], "report_date date")
+                .join(fresh.select("report_date"), "report_date", "left_anti")
+                .select(
                     "report_date",
-                    *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in fresh.columns if c not in ("report_date", "_empty")],
+                    *[
+                        F.lit(None).cast(fresh.schema[c].dataType).alias(c)
+                        for c in fresh.columns
+                        if c not in ("report_date", "_empty")
+                    ],
                     F.lit(True).alias("_empty"),
                 )
-                fresh = fresh.unionByName(markers)
-            write_table(fresh, gold_path, ("report_date",), mode="overwrite", dynamic=True, rebalance=True)
+            )
+            write_table(
+                fresh.unionByName(markers), gold_path, ("report_date",), mode="overwrite", dynamic=True, rebalance=True
+            )
         finally:
             stage.close()
 
@@ -279,11 +285,6 @@ def daily_revenue_stream(
     return _run(query, wait)
 
 
-def to_silver_days(batch: DataFrame) -> DataFrame:
-    """Report days of a batch's orders (after the cleaning that silver applies)."""
-    return trim_strings(drop_null_rows(batch)).select(utc_date(F.col("order_date")).alias("d"))
-
-
 def read_daily_revenue(spark: SparkSession, gold_path: str) -> DataFrame:
     """The streamed daily revenue table without the markers of emptied days."""
     df = read_optional(spark, gold_path)
