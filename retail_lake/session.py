@@ -44,10 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    # spark.checkpoint.dir is fixed when the context starts; a run without one gets a private
+    # folder set on the context, which later calls find through getCheckpointDir().
     local = tempfile.mkdtemp(prefix="retail-lake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def lake_root(spark: SparkSession, raw_dir: str) -> str:
