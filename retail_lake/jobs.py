@@ -567,3 +567,16 @@ def daily_refresh(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAUL
     path = f"{lake_root(spark, raw_dir)}/daily/runlog/daily_refresh"
     write_table(log.coalesce(1), path)
     return read_table(spark, path, log.schema)
+
+
+# ------------------------------------------------------------------ behaviour reports
+
+
+def conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sessions per day reaching each funnel step, from tracked events kept once per event id."""
+    return reports.conversion_funnel(_silver(spark, raw_dir, "silver_events"))
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active customers, orders and revenue by first-order month and order month."""
+    return reports.customer_cohorts(_silver(spark, raw_dir, "silver_orders"))

@@ -109,3 +109,51 @@ def traffic_report(sessions_fact: DataFrame) -> DataFrame:
         F.sum("conversions").cast("bigint").alias("conversions"),
         money_sum("revenue").alias("revenue"),
     )
+
+
+# Steps of the shopping funnel, in order, as normalised event types.
+FUNNEL_STEPS = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase")
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Sessions per day reaching each funnel step, and the share that purchased.
+
+    A session is dated by the UTC date of its first event; it reaches a step when any of its
+    events has that type (space-stripped, lower-cased). Two aggregations with map-side partial
+    results: per session, then per day, so a very busy session is combined before any shuffle.
+    """
+    kind = F.lower(strip_spaces(F.col("event_type")))
+    per_session = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min("event_ts").alias("first_event_ts"),
+        *[F.max((kind == F.lit(step)).cast("int")).alias(step) for step in FUNNEL_STEPS],
+    )
+    daily = per_session.groupBy(utc_date(F.col("first_event_ts")).alias("report_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.coalesce(F.sum(step), F.lit(0)).cast("bigint").alias(f"{step}_sessions") for step in FUNNEL_STEPS],
+    )
+    return daily.withColumn("purchase_rate", F.col("purchase_sessions") / F.col("sessions"))
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first current order: for each later month, how
+    many of them ordered and what they spent. Guests and orders without a date are left out.
+
+    First months come from a per-customer aggregate joined back to the orders, so a wholesale
+    customer holding a large share of orders is split by AQE's skew handling instead of being
+    sorted whole in one window task.
+    """
+    dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "customer_id", F.trunc(utc_date(F.col("order_date")), "month").alias("order_month"), "total_amount"
+    )
+    first = dated.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    return (
+        dated.join(first, "customer_id")
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count_distinct("customer_id").alias("active_customers"),
+            F.count(F.lit(1)).alias("orders"),
+            money_sum("total_amount").alias("revenue"),
+        )
+        .withColumn("months_since_first", F.months_between("order_month", "cohort_month").cast("int"))
+        .select("cohort_month", "order_month", "months_since_first", "active_customers", "orders", "revenue")
+    )

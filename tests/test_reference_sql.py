@@ -29,6 +29,7 @@ BUILT_ON_TIED_SURVIVORS = {
     "agg_campaign_performance",
     "agg_daily_revenue",
     "customer_order_summary",
+    "customer_cohorts",
     "dim_customers",
     "fact_orders",
     "payment_reconciliation",
