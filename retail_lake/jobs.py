@@ -532,15 +532,15 @@ def source_hook(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_
 
 
 # A user model given as SQL text over named silver inputs: daily orders and revenue per currency
-# and payment state, from current orders.
+# and payment state, from current orders (days are UTC whatever the session time zone).
 ORDERS_BY_CURRENCY_SQL = """
-SELECT CAST(order_date AS DATE) AS report_date,
+SELECT date_from_unix_date(CAST(floor(unix_micros(order_date) / 86400000000) AS INT)) AS report_date,
        currency,
        financial_status,
        COUNT(order_id) AS order_count,
        SUM(total_amount) AS revenue
 FROM {ecommerce_orders}
-GROUP BY CAST(order_date AS DATE), currency, financial_status
+GROUP BY 1, currency, financial_status
 """
 
 

@@ -125,3 +125,25 @@ def test_top_pages_within_bounds(spark, data_root, folder):
     for url, count in exact.items():
         if count > twentieth + 0.01 * n:
             assert url in listed
+
+
+def test_custom_sql_model_equals_grouping_current_orders(spark, small_dir):
+    from helpers import assert_same_rows
+
+    orders = jobs._silver(spark, small_dir, "silver_orders").toPandas()
+    orders["report_date"] = pd.to_datetime(orders["order_date"]).dt.date
+    expected = (
+        orders.groupby(["report_date", "currency", "financial_status"], dropna=False)
+        .agg(order_count=("order_id", "count"), revenue=("total_amount", lambda s: s.dropna().sum() if s.notna().any() else None))
+        .reset_index()
+    )
+    assert_same_rows(jobs.custom_model(spark, small_dir).toPandas(), expected)
+
+
+def test_source_hook_applies_between_cleaning_and_dedup(spark, small_dir):
+    from helpers import assert_same_rows
+
+    plain = jobs.silver_orders(spark, small_dir).toPandas()
+    plain["channel"] = plain["channel"].str.lower()
+    plain["currency"] = plain["currency"].str.upper()
+    assert_same_rows(jobs.source_hook(spark, small_dir).toPandas(), plain)
