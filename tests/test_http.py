@@ -94,3 +94,39 @@ def test_fetch_pages_runs_chains_per_platform_in_tasks(spark):
         by_platform.setdefault(r._source_system, []).append(r.http_status)
     assert by_platform == {"shopify": [200, 200, 200], "magento": [503]}
     assert len({r.page_id for r in rows}) == len(rows)
+
+
+def test_analytics_feed_requests_one_chain_per_date_slice(spark, scratch):
+    import datetime as dt
+
+    from retail_lake.sources import analytics
+
+    requests = analytics.report_requests(
+        spark, "google_analytics", "reports", "https://ga.example.test/v1", dt.date(2026, 1, 1), dt.date(2026, 1, 5), 2
+    ).collect()
+    assert [r.start_url.split("?")[1] for r in requests] == [
+        "start_date=2026-01-01&end_date=2026-01-02",
+        "start_date=2026-01-03&end_date=2026-01-04",
+        "start_date=2026-01-05&end_date=2026-01-05",
+    ]
+    assert requests[0].params.startswith("dimensions=date,") and "metrics=sessions" in requests[0].params
+
+    def factory():
+        # A made-up report service for the test: every slice answers with two rows on one page.
+        def get(url: str):
+            return 200, json.dumps({"rows": [{"date": url[-10:], "sessions": 3}, {"date": url[-10:], "sessions": 4}]})
+
+        return get
+
+    landed = analytics.extract_feed(
+        spark, "mixpanel", "export", "https://mp.example.test", dt.date(2026, 1, 1), dt.date(2026, 1, 3),
+        f"{scratch}/raw", dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc), factory,
+    )
+    pages = spark.read.parquet(f"{scratch}/raw/raw/analytics/mixpanel/export").collect()
+    assert landed == 3 and len(pages) == 3 and {p._source_system for p in pages} == {"mixpanel"}
+    try:
+        analytics.report_requests(spark, "mixpanel", "reports", "https://mp.example.test", dt.date(2026, 1, 1), dt.date(2026, 1, 1))
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("an endpoint the platform lacks must be refused")
