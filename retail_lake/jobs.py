@@ -546,7 +546,7 @@ GROUP BY 1, currency, financial_status
 
 def custom_model(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Register a user-defined SQL model over current orders, build it into gold and return it."""
-    from retail_lake.plans.registry import read_model, register_model, sql_model
+    from retail_lake.plans.registry import register_model, sql_model
 
     model = register_model(
         sql_model("orders_by_currency", "date_currency_status", ("ecommerce_orders",), ORDERS_BY_CURRENCY_SQL)

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from retail_lake.functions.columns import is_valid_email, normalised_email
 from retail_lake.operators.graph import connected_components
