@@ -144,14 +144,14 @@ def fill_nulls_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean.fill_nulls(scan_raw(spark, raw_dir, "web_sessions"), SESSION_DEFAULTS)
 
 
-CUSTOMER_CONTRACT = "customer_id bigint, email_address string, first_name string, last_name string, country string, created_at timestamp, updated_at timestamp, loyalty_tier string"
+CUSTOMER_SCHEMA = "customer_id bigint, email_address string, first_name string, last_name string, country string, created_at timestamp, updated_at timestamp, loyalty_tier string"
 
 
 def conform_schema_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Customer feed conformed to the customer contract (email renamed, loyalty tier added)."""
+    """Customer feed conformed to the declared customer schema (email renamed, loyalty tier added)."""
     from pyspark.sql.types import _parse_datatype_string
 
-    schema = _parse_datatype_string(CUSTOMER_CONTRACT)
+    schema = _parse_datatype_string(CUSTOMER_SCHEMA)
     return clean.conform_schema(scan_raw(spark, raw_dir, "shop_customers"), schema, {"email": "email_address"})
 
 
@@ -395,7 +395,7 @@ def check_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.stack(spark, frames)
 
 
-PAYMENTS_CONTRACT = (
+PAYMENTS_SCHEMA = (
     "payment_id bigint, order_id bigint, kind string, status string, amount decimal(18,2), "
     "currency string, gateway string, processed_at timestamp, settled_at timestamp"
 )
@@ -405,7 +405,7 @@ def check_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw payments against their declared schema: missing, extra and retyped columns."""
     from pyspark.sql.types import _parse_datatype_string
 
-    expected = _parse_datatype_string(PAYMENTS_CONTRACT)
+    expected = _parse_datatype_string(PAYMENTS_SCHEMA)
     return quality.schema_diff(spark, "shop_payments", scan_raw(spark, raw_dir, "shop_payments"), expected)
 
 
