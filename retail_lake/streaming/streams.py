@@ -259,11 +259,13 @@ def daily_revenue_stream(
             )
             values = [r["d"] for r in touched.distinct().collect()]
             days = sorted(d for d in values if d is not None)
-            fresh = revenue_for_days(read_current(spark, orders_path), days, any(d is None for d in values))
+            has_null = any(d is None for d in values)
+            fresh = revenue_for_days(read_current(spark, orders_path), days, has_null)
             fresh = fresh.withColumn("_empty", F.lit(False))
+            touched_days = spark.createDataFrame([(d,) for d in days] + [(None,)] * has_null, "report_date date")
+            present = fresh.select(F.col("report_date").alias("_present"))
             markers = (
-                spark.createDataFrame([(d,) for d in days], "report_date date")
-                .join(fresh.select("report_date"), "report_date", "left_anti")
+                touched_days.join(present, F.col("report_date").eqNullSafe(F.col("_present")), "left_anti")
                 .select(
                     "report_date",
                     *[
