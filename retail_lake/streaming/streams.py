@@ -216,12 +216,50 @@ def read_session_activity(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------------------ daily revenue
 
 
+# Most instant ranges OR-ed into the pushed filter; beyond it one range spans all touched days.
+MAX_PUSHED_RANGES = 32
+
+
+def _day_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Sorted days as runs of consecutive days (first, last)."""
+    runs: list[list[dt.date]] = []
+    for d in sorted(set(days)):
+        if runs and d == runs[-1][1] + dt.timedelta(days=1):
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    return [(a, b) for a, b in runs]
+
+
+def _utc_midnight(day: dt.date):
+    epoch_days = (day - dt.date(1970, 1, 1)).days
+    return F.timestamp_micros(F.lit(epoch_days * 86_400_000_000))
+
+
 def revenue_for_days(orders: DataFrame, days: list[dt.date], has_null_day: bool) -> DataFrame:
-    """Daily revenue recomputed for the given report days only, from current orders."""
-    day = utc_date(F.col("order_date"))
+    """Daily revenue recomputed for the given report days only, from current orders.
+
+    Besides the exact UTC-day test, timestamp order dates get instant ranges covering the days,
+    which reach the Parquet scan as pushed filters: row groups whose order_date min/max miss
+    every touched day are skipped, so a batch does not read the whole table.
+    """
+    ts = F.col("order_date")
+    day = utc_date(ts)
     cond = day.isin(days) if days else F.lit(False)
     if has_null_day:
         cond = cond | day.isNull()
+    if days and isinstance(orders.schema["order_date"].dataType, T.TimestampType):
+        runs = _day_runs(days)
+        if len(runs) > MAX_PUSHED_RANGES:
+            runs = [(runs[0][0], runs[-1][1])]
+        spans = [(ts >= _utc_midnight(a)) & (ts < _utc_midnight(b + dt.timedelta(days=1))) for a, b in runs]
+        span = spans[0]
+        for extra in spans[1:]:
+            span = span | extra
+        if has_null_day:
+            span = span | ts.isNull()
+        # A separate top-level conjunct, so the ranges are pushed even when null days are kept.
+        cond = span & cond
     return gold.agg_daily_revenue(orders.where(cond))
 
 

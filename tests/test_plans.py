@@ -39,3 +39,31 @@ def test_keep_newest_limits_rows_before_the_shuffle(spark, small_dir):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     before_shuffle = plan.split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle, plan
+
+
+def test_revenue_for_touched_days_prunes_the_order_scan(spark, scratch):
+    from decimal import Decimal
+
+    from retail_lake.streaming.streams import revenue_for_days
+
+    utc = dt.timezone.utc
+    rows = [
+        ("o1", dt.datetime(2026, 1, 1, 0, 0, tzinfo=utc), "web", "shop", "c1", Decimal("10.00")),
+        ("o2", dt.datetime(2026, 1, 1, 23, 59, 59, tzinfo=utc), "web", "shop", "c2", Decimal("5.50")),
+        ("o3", dt.datetime(2026, 1, 2, 0, 0, tzinfo=utc), "web", "shop", "c1", Decimal("7.00")),
+        ("o4", dt.datetime(2026, 1, 5, 12, 0, tzinfo=utc), "app", "shop", "c3", None),
+        ("o5", None, "web", "shop", "c4", Decimal("1.00")),
+    ]
+    schema = "order_id string, order_date timestamp, channel string, source string, customer_id string, total_amount decimal(18,2)"
+    path = f"{scratch}/orders-for-days"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    orders = spark.read.parquet(path)
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 5)]
+    df = revenue_for_days(orders, days, has_null_day=True)
+    assert re.search(r"PushedFilters: \[[^\]]*order_date", plan_text(df)), plan_text(df)
+    got = {(r.report_date, r.channel): (r.order_count, r.revenue) for r in df.collect()}
+    assert got == {
+        (dt.date(2026, 1, 1), "web"): (2, Decimal("15.50")),
+        (dt.date(2026, 1, 5), "app"): (1, None),
+        (None, "web"): (1, Decimal("1.00")),
+    }
