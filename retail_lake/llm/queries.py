@@ -14,6 +14,7 @@ from retail_lake.llm.line_dedup import drop_common_lines, lines_of
 from retail_lake.llm.packing import pack
 from retail_lake.llm.quality import judge
 from retail_lake.llm.credentials import BASE, find_secrets
+from retail_lake.llm.repeats import remove_repeats
 from retail_lake.llm.simhash import near_duplicates
 from retail_lake.llm.token_shards import read_digests, write_token_shards
 from retail_lake.llm.url_filter import filter_urls
@@ -39,6 +40,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occur earlier are removed."""
+    kept = remove_repeats(load(spark, data_dir, "documents"), length=100)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents as binary shards; per document, what the shards hold."""
     path = new_folder(spark, "tokens")
