@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lake.llm.common import free_name, row_key
+from retail_lake.llm.common import free_name, row_key, stored
 
 #: Slices of the documents in which a line is counted before its counts meet.
 SLICES = 32
@@ -24,22 +24,23 @@ def lines_of(text: str = "text") -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
 
-def _keys(docs: DataFrame, least_chars: int) -> DataFrame:
-    """For each document row its id, its key and all its lines as (at, h, g): place and 96-bit hash.
+def _lower(line: Column) -> Column:
+    """A-Z in lower case and nothing else: lower() is quick, but also changes other letters."""
+    others = line.rlike("[^\\x00-\\x7F\\p{Ll}\\p{P}]")
+    return F.when(others, F.translate(line, _UPPER, _LOWER)).otherwise(F.lower(line))
 
-    Lines too short to count have no hash.
-    """
 
-    def hashed(line: Column, at: Column) -> Column:
-        key = F.btrim(F.translate(line, _UPPER, _LOWER), F.lit(_WHITE))
-        long = F.length(key) >= least_chars
-        return F.struct(at.alias("at"), F.when(long, F.xxhash64(key)).alias("h"), F.when(long, F.hash(key)).alias("g"))
+def _keys(docs: DataFrame, least_chars: int) -> DataFrame:
+    """For each document row its id, its key and its lines that count as (at, h, g): place and 96-bit hash."""
+    stripped = F.transform(lines_of(), lambda x, i: F.struct(i.alias("at"), F.btrim(x, F.lit(_WHITE)).alias("line")))
+    long = F.filter(stripped, lambda x: F.length(x["line"]) >= least_chars)
 
-    return docs.select(
-        F.col("doc_id").alias("doc"),
-        row_key().alias("row"),
-        F.filter(F.transform(lines_of(), hashed), lambda x: x["h"].isNotNull()).alias("lines"),
-    )
+    def hashed(x: Column) -> Column:
+        key = _lower(x["line"])
+        return F.struct(x["at"].alias("at"), F.xxhash64(key).alias("h"), F.hash(key).alias("g"))
+
+    found = docs.select(F.col("doc_id").alias("doc"), row_key().alias("row"), F.transform(long, hashed).alias("lines"))
+    return stored(found, "lines")
 
 
 def keep_bitmaps(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) -> DataFrame:
