@@ -22,6 +22,8 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Texts of these characters only are cut into words, numbers, marks and white space.
 _PLAIN = re.compile(f"[\\t\\n\\r -~{_LATIN}‐-‧]*")
 _WORDS = re.compile(f" ?'[{_LATIN}]+| ?[{_LATIN}]+| ?[0-9]+| ?[^\\s{_LATIN}0-9]+|\\s+(?!\\S)|\\s+")
+# The same without spaces, for tokenizers that drop them.
+_BARE = re.compile(f"'[{_LATIN}]+|[{_LATIN}]+|[0-9]+|[^\\s{_LATIN}0-9]+")
 # Any other text is only cut before a space that a visible character follows.
 _SPACED = re.compile(r" (?=\S)")
 
@@ -39,6 +41,8 @@ class WordTokenizer:
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
         self._ids: dict[str, bytes] = {}
+        spaced, bare = self._encode([" Aé", "aé"])
+        self._folds = spaced == bare  # spaces and upper case make no difference
 
     def _encode(self, parts: list[str]) -> Iterator[bytes]:
         for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False):
@@ -67,7 +71,7 @@ class WordTokenizer:
         yield from self._encode_group(held)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
-        parts = [_parts(t) for t in texts]
+        parts = [_parts(t, self._folds) for t in texts]
         known = self._ids
         wanted = set().union(*parts)
         new = list(wanted.difference(known))
@@ -78,9 +82,9 @@ class WordTokenizer:
         return [b"".join([known[p] for p in own]) for own in parts]
 
 
-def _parts(text: str) -> list[str]:
+def _parts(text: str, folds: bool) -> list[str]:
     if _PLAIN.fullmatch(text):
-        return _WORDS.findall(text)
+        return _BARE.findall(text.lower()) if folds else _WORDS.findall(text)
     starts = [0, *(m.start() for m in _SPACED.finditer(text, 1))]
     return [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
 
