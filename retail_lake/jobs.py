@@ -17,7 +17,7 @@ from retail_lake.operators import approx, clean, dedup, profile, quality
 from retail_lake.operators.union import union_sources
 from retail_lake.operators.retention import apply_retention
 from retail_lake.plans import gold, reports, suites
-from retail_lake.plans.registry import MODEL_REGISTRY, build_all_models, build_model, runs_frame as model_runs_frame
+from retail_lake.plans.registry import MODEL_REGISTRY, STANDARD_MODELS, build_all_models, build_model, runs_frame as model_runs_frame
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
 from retail_lake.session import checkpoint_dir, lake_root
 from retail_lake.settings import DEFAULT_AS_OF, RAW_TABLES
@@ -286,7 +286,7 @@ def build_all_models_job(spark: SparkSession, raw_dir: str, as_of: dt.datetime =
     root = lake_root(spark, raw_dir)
     for name, spec in SILVER_SPECS.items():
         run_silver(spark, raw_dir, spec, f"{root}/silver/{SILVER_TABLE_NAMES[name]}", as_of)
-    runs = build_all_models(spark, f"{root}/silver", f"{root}/gold", as_of, run_log=f"{root}/runlog/gold_models")
+    runs = build_all_models(spark, f"{root}/silver", f"{root}/gold", as_of, models=STANDARD_MODELS, run_log=f"{root}/runlog/gold_models")
     return model_runs_frame(spark, runs)
 
 
@@ -494,7 +494,7 @@ def approx_top_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
 def decode_api_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Records out of stored API pages; undecodable pages are written to a rejects table."""
     records, rejects = api.decode_api_records(scan_raw(spark, raw_dir, "api_pages"))
-    write_table(rejects.coalesce(1), _zone(spark, raw_dir, "rejects", "api_pages"))
+    write_table(rejects, _zone(spark, raw_dir, "rejects", "api_pages"))
     return records
 
 

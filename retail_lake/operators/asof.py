@@ -1,63 +1,51 @@
 """Carry-forward of the latest marker per key, robust to hot keys.
 
-Spark's window over partitionBy(key) sends every row of a key to one task, so a customer owning a
-third of all rows would make one task do a third of the work. Here the rows are range-partitioned
-on (key, order): Spark samples the sort key, so a hot key is split over several contiguous
-partitions. Each (partition, key) block is scanned with a window; the last marker of each block
-is carried to the next blocks of the same key through a small table that has at most one row per
-(partition, key). The result equals a plain window over the key, whatever the split.
+A window over the key alone sends every row of a key to one task, so a customer owning a third of
+all rows would make one task do a third of the work. Here a key's rows are split into blocks by
+their order value: a day for times, a thousand for numbers. Each (key, block) is scanned with a
+window, and the last marker of each block is carried to the next ones through a table with one row
+per block. Blocks depend on the values alone, so the result equals a plain window over the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PART = "__range_part"
+_BLOCK = "__block"
 _LOCAL = "__local_marker"
-_BLOCK = "__block_marker"
+_LAST = "__last_marker"
 _INCOMING = "__incoming_marker"
 
 
-def carry_forward(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    marker: str,
-    output: str,
-    partitions: int | None = None,
-) -> DataFrame:
+def _block(df: DataFrame, order: str) -> Column:
+    """Number of the block of an order value; never falls as the value rises, nulls come first."""
+    kind = df.schema[order].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        number = F.unix_date(F.col(order).cast("date"))
+    elif isinstance(kind, T.DateType):
+        number = F.unix_date(order)
+    else:
+        number = F.floor(F.col(order) / 1000)
+    return F.coalesce(number.cast("bigint"), F.lit(-(2**62)))
+
+
+def carry_forward(df: DataFrame, key: str, order: Sequence[str], marker: str, output: str) -> DataFrame:
     """For each row, the last non-null `marker` among rows with the same key at or before it.
 
-    `order` must order rows within a key totally (ties make the answer ambiguous). Rows with a
-    null key get a null result; they stay in the same plan (range partitioning spreads them over
-    partitions like any other key) so the input is computed once.
+    `order` must order rows within a key totally (ties make the answer ambiguous); its first column
+    is a time, a date or a number. Rows with a null key get a null result.
     """
-    keyed = df
-    if partitions:
-        ranged = keyed.repartitionByRange(partitions, F.col(key), *[F.col(c) for c in order])
-    else:
-        ranged = keyed.repartitionByRange(F.col(key), *[F.col(c) for c in order])
-    ranged = ranged.withColumn(_PART, F.spark_partition_id())
-
-    block = Window.partitionBy(_PART, key).orderBy(*order)
-    local = ranged.withColumn(
-        _LOCAL,
-        F.last(F.col(marker), ignorenulls=True).over(
-            block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    # One row per (partition, key) block: its last marker, null when the block has none.
-    ordering = F.when(F.col(marker).isNotNull(), F.struct(*[F.col(c) for c in order]))
-    blocks = local.groupBy(_PART, key).agg(F.max_by(F.col(marker), ordering).alias(_BLOCK))
-    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    block_carry = blocks.withColumn(
-        _INCOMING, F.last(F.col(_BLOCK), ignorenulls=True).over(earlier)
-    ).select(_PART, key, _INCOMING)
-    value = F.coalesce(F.col(_LOCAL), F.col(_INCOMING))
-    out = local.join(block_carry, [_PART, key], "left").withColumn(
-        output, F.when(F.col(key).isNotNull(), value)
-    )
+    blocked = df.withColumn(_BLOCK, _block(df, order[0]))
+    so_far = Window.partitionBy(key, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.withColumn(_LOCAL, F.last(marker, ignorenulls=True).over(so_far))
+    ordering = F.when(F.col(marker).isNotNull(), F.struct(*order))
+    blocks = blocked.groupBy(key, _BLOCK).agg(F.max_by(marker, ordering).alias(_LAST))
+    earlier = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(key, _BLOCK, F.last(_LAST, ignorenulls=True).over(earlier).alias(_INCOMING))
+    value = F.coalesce(_LOCAL, _INCOMING)
+    out = local.join(carried, [key, _BLOCK], "left").withColumn(output, F.when(F.col(key).isNotNull(), value))
     return out.select(*df.columns, output)

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -57,7 +55,7 @@ def _is_stars(edges: DataFrame) -> bool:
     return nested.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of an edge list (columns a, b: bigint) to the smallest node of its component.
 
     Returns (node, component). Self-loops and repeated edges are allowed.
@@ -69,12 +67,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_stars(current):
-            break
+    while not _is_stars(current):
         current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every edge is (node, root) with root the smallest node of its component.
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))

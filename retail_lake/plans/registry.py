@@ -214,7 +214,7 @@ def build_all_models(
         except Exception as exc:  # a failing model must not stop the others
             message = f"{type(exc).__name__}: {exc}".strip()
             grain = MODEL_REGISTRY[name].grain if name in MODEL_REGISTRY else None
-            run = ModelRun(name, grain, None, [], "failed", message[:2000] or traceback.format_exc())
+            run = ModelRun(name, grain, None, [], "failed", message or traceback.format_exc())
         runs.append(run)
         if run_log and run.status == "success":
             append_run_log(spark, run_log, run, as_of)

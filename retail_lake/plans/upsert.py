@@ -1,139 +1,60 @@
-"""Incremental silver orders: merge landing days into a stored table without rewriting it.
-
-The stored table is partitioned by _first_landing, the landing day of the first version of each
-order the table stored. A later version of an order replaces its row inside that same partition,
-so applying one landing day rewrites only the partitions that the day's orders live in (new
-orders go to the day's own partition; updates reach back as far as orders are amended, typically
-weeks), never the whole table. Rows keep their partition for life, so a partition never empties.
-
-A row of the batch replaces the stored row of its order_id when its updated_at is later, or equal
-with a later _ingestion_date, or equal on both with a greater or equal _raw_filename (a null
-updated_at loses to any value): the tie rule of the silver orders table, so merging the days one
-by one ends at the same table as a full rebuild, and a day applied twice changes nothing. Applied
-days are logged so a stopped run resumes at the first day not yet applied.
+"""Incremental silver orders: landing days are added to a stored table without rewriting it.
+
+The table holds versions. Each landing day, or each batch of a stream, is written once as its own
+partition with the newest version of each of its orders; writing it again replaces that partition
+alone. Reading takes the newest version of each order over all partitions, by the tie rule of the
+silver orders table, so adding the days in any order ends at the same table as a full rebuild.
+Superseded versions stay until the table is compacted, which is a call of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_lake.plans.silver import SILVER_SPECS, to_silver
 from retail_lake.settings import DEFAULT_AS_OF
-from retail_lake.sources.zones import Stage, read_optional, write_table
+from retail_lake.sources.zones import write_table
 
-LAYOUT = "_first_landing"
+LAYOUT = "_landing"
 KEY = "order_id"
 
 
-def replaces(new: str, old: str) -> Column:
-    """Whether the incoming row (alias new) replaces the stored row (alias old) of its order."""
-    n_upd, o_upd = F.col(f"{new}.updated_at"), F.col(f"{old}.updated_at")
-    later = (n_upd > o_upd) | (n_upd.isNotNull() & o_upd.isNull())
-    n_day, o_day = F.col(f"{new}._ingestion_date"), F.col(f"{old}._ingestion_date")
-    landed_later = (n_day > o_day) | (
-        (n_day == o_day) & (F.col(f"{new}._raw_filename") >= F.col(f"{old}._raw_filename"))
-    )
-    same = n_upd.eqNullSafe(o_upd) & landed_later
-    return F.coalesce(later | same, F.lit(False))
-
+def create_table(silver: DataFrame, path: str) -> int:
+    """Start a table from silver orders."""
+    return write_table(silver.withColumn(LAYOUT, F.lit("start")), path, (LAYOUT,), rebalance=True)
 
-@dataclass(frozen=True)
-class MergeResult:
-    """What one merge did: rows written into the table and the partitions it rewrote."""
 
-    rows: int
-    partitions: list[dt.date]
+def add_versions(
+    spark: SparkSession, path: str, batch: DataFrame, landing: Column | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> int:
+    """Clean raw order rows and add the newest of each order, by landing day or under a given name."""
+    incoming = to_silver(batch, SILVER_SPECS["silver_orders"], as_of)
+    name = F.col("_ingestion_date").cast("string") if landing is None else landing
+    return write_table(incoming.withColumn(LAYOUT, name), path, (LAYOUT,), dynamic=True, rebalance=True)
 
 
-def create_table(silver: DataFrame, path: str) -> int:
-    """Store silver orders in the incremental layout (each row placed by its landing day)."""
-    return write_table(silver.withColumn(LAYOUT, F.col("_ingestion_date")), path, (LAYOUT,), rebalance=True)
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All stored versions."""
+    return spark.read.parquet(path).drop(LAYOUT)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table without its layout column."""
-    return spark.read.parquet(path).drop(LAYOUT)
+    """The newest version of each order. Spark drops older ones before the shuffle where it can."""
+    versions = read_versions(spark, path)
+    newest = Window.partitionBy(KEY).orderBy(
+        F.col("updated_at").desc_nulls_last(), F.col("_ingestion_date").desc(), F.col("_raw_filename").desc()
+    )
+    return versions.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 
 
-def merge_batch(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    stage: Stage,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-) -> tuple[MergeResult, DataFrame]:
-    """Merge raw order rows (cleaned and reduced to the newest per order here) into the table.
+def compact(spark: SparkSession, path: str, new_path: str) -> int:
+    """Write the current orders as a new table, free of superseded versions."""
+    return create_table(read_current(spark, path), new_path)
 
-    Returns the merge result and the winning rows: the batch rows now stored, each with
-    _displaced, the stored version it replaced (order_id, order_date, channel, source; null for a
-    new order), which callers maintaining aggregates use to find what changed.
-    """
-    incoming = to_silver(batch, SILVER_SPECS["silver_orders"], as_of)
-    stored = read_optional(spark, path)
-    columns = incoming.columns
-    if stored is None:
-        rows = create_table(incoming, path)
-        nothing = F.lit(None).cast("struct<order_id:bigint,order_date:timestamp,channel:string,source:string>")
-        winners = incoming.withColumns({LAYOUT: F.col("_ingestion_date"), "_displaced": nothing})
-        days = sorted({r[0] for r in incoming.select("_ingestion_date").distinct().collect()})
-        return MergeResult(rows, days), winners
-    keys = stored.select(KEY, "updated_at", "_ingestion_date", "_raw_filename", LAYOUT, "order_date", "channel", "source")
-    matched = incoming.alias("n").join(keys.alias("o"), F.col(f"n.{KEY}").eqNullSafe(F.col(f"o.{KEY}")), "left")
-    is_new = F.col(f"o.{LAYOUT}").isNull()
-    winners = stage.put(
-        matched.where(is_new | replaces("n", "o")).select(
-            *[F.col(f"n.{c}").alias(c) for c in columns],
-            F.coalesce(F.col(f"o.{LAYOUT}"), F.col("n._ingestion_date")).alias(LAYOUT),
-            F.when(~is_new, F.struct(
-                F.col(f"o.{KEY}").alias(KEY), F.col("o.order_date").alias("order_date"),
-                F.col("o.channel").alias("channel"), F.col("o.source").alias("source"),
-            )).alias("_displaced"),
-        )
-    )
-    # Partition values touched by this batch: at most one per landing day, a short list.
-    days = sorted(r[0] for r in winners.select(LAYOUT).distinct().collect() if r[0] is not None)
-    if not days:
-        return MergeResult(0, []), winners
-    kept = stored.where(F.col(LAYOUT).isin(days)).alias("s").join(
-        winners.select(KEY).alias("w"), F.col(f"s.{KEY}").eqNullSafe(F.col(f"w.{KEY}")), "left_anti"
-    )
-    # Dynamic overwrite writes to a staging folder and swaps the touched partitions in at commit,
-    # so the partitions read here are intact until the whole job has succeeded.
-    merged = kept.unionByName(winners.drop("_displaced"))
-    rows = write_table(merged, path, (LAYOUT,), mode="overwrite", dynamic=True, rebalance=True)
-    return MergeResult(rows, days), winners
-
-
-def applied_days(spark: SparkSession, log_path: str) -> set[dt.date]:
-    log = read_optional(spark, log_path)
-    if log is None:
-        return set()
-    return {r[0] for r in log.select("day").distinct().collect()}
-
-
-def upsert_days(
-    spark: SparkSession,
-    path: str,
-    raw: DataFrame,
-    start: dt.date,
-    log_path: str,
-    stage: Stage,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-) -> list[dt.date]:
-    """Apply every landing day from `start` on, one day at a time in date order, skipping days
-    the log records as applied. Returns the days applied by this call."""
-    pending = raw.where(F.col("_ingestion_date") >= F.lit(start))
-    days = sorted(r[0] for r in pending.select("_ingestion_date").distinct().collect() if r[0] is not None)
-    done = applied_days(spark, log_path)
-    applied = []
-    for day in days:
-        if day in done:
-            continue
-        merge_batch(spark, path, pending.where(F.col("_ingestion_date") == F.lit(day)), stage, as_of)
-        write_table(spark.createDataFrame([(day,)], "day date"), log_path, mode="append")
-        applied.append(day)
-    return applied
+
+def upsert_days(spark: SparkSession, path: str, raw: DataFrame, start: dt.date, as_of: dt.datetime = DEFAULT_AS_OF) -> int:
+    """Add all landing days from `start` on, in one job. A run that stopped can simply be repeated."""
+    return add_versions(spark, path, raw.where(F.col("_ingestion_date") >= F.lit(start)), as_of=as_of)

@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     # spark.checkpoint.dir is fixed when the context starts; a run without one gets a private
     # folder set on the context, which later calls find through getCheckpointDir().
     local = tempfile.mkdtemp(prefix="retail-lake-checkpoints-")

@@ -40,7 +40,8 @@ PAGE_COLUMNS = [c.strip().split(" ")[0] for c in PAGE_SCHEMA.split(",")]
 # A transport takes a URL and returns (http status, body text); it raises on connection errors.
 Transport = Callable[[str], tuple[int, str]]
 
-RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+CONNECTION_ERROR = 599  # stands for an answer that never came
+RETRY_STATUSES = frozenset({429, 500, 502, 503, 504, CONNECTION_ERROR})
 
 
 def urllib_transport(timeout: float = 30.0, headers: dict[str, str] | None = None) -> Transport:
@@ -105,7 +106,6 @@ def utc_now() -> dt.datetime:
 class FetchPolicy:
     max_retries: int = 3
     backoff: float = 0.5
-    max_pages_per_chain: int = 1_000_000
 
 
 def fetch_with_retries(get: Transport, url: str, bucket: TokenBucket, policy: FetchPolicy, sleep=time.sleep) -> tuple[int, str]:
@@ -116,7 +116,7 @@ def fetch_with_retries(get: Transport, url: str, bucket: TokenBucket, policy: Fe
         try:
             status, body = get(url)
         except OSError as err:
-            status, body = 599, f"connection error: {err}"
+            status, body = CONNECTION_ERROR, f"connection error: {err}"
         if status not in RETRY_STATUSES or attempt >= policy.max_retries:
             return status, body
         sleep(policy.backoff * (2**attempt))
@@ -130,7 +130,7 @@ def walk_chain(
     """Fetch one chain page by page; yields page rows (page_id filled in by the caller)."""
     url: str | None = with_params(start, params)
     seen: set[str] = set()
-    while url and url not in seen and len(seen) < policy.max_pages_per_chain:
+    while url and url not in seen:
         seen.add(url)
         status, body = fetch_with_retries(get, url, bucket, policy)
         link = next_link(status, body)

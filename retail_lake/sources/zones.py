@@ -99,8 +99,8 @@ def write_table(
     writer = observed.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Said outright either way: a session set to dynamic would else keep partitions that df lacks.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.save(path)
     rows = observed_rows(obs)
     if rows == 0 and partition_by and mode == "overwrite" and not dynamic:
@@ -110,10 +110,7 @@ def write_table(
 
 def observed_rows(obs: Observation) -> int:
     """Rows seen by an observation; a plan the optimizer proved empty reports no metrics."""
-    try:
-        return int(obs.get["rows"])
-    except Exception:  # no metrics row: the write had no input partitions at all
-        return 0
+    return int(obs.get.get("rows", 0))
 
 
 def write_raw(df: DataFrame, path: str, *, replace_days: bool = True) -> int:

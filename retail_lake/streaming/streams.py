@@ -26,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_lake.functions.columns import strip_spaces, utc_date
 from retail_lake.operators.clean import drop_null_rows, trim_strings
 from retail_lake.plans import gold
-from retail_lake.plans.upsert import merge_batch, read_current
+from retail_lake.plans.upsert import KEY, add_versions, read_current, read_versions
 from retail_lake.settings import ZONES
 from retail_lake.sources.files import CORRUPT
-from retail_lake.sources.zones import Stage, read_optional, write_table
+from retail_lake.sources.zones import read_optional, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,7 +49,7 @@ class Trigger:
 
     available_now: bool = True
     interval: str = "1 minute"
-    files_per_batch: int = 1
+    files_per_batch: int = 50
 
     def apply(self, writer):
         if self.available_now:
@@ -216,10 +216,6 @@ def read_session_activity(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------------------ daily revenue
 
 
-# Most instant ranges OR-ed into the pushed filter; beyond it one range spans all touched days.
-MAX_PUSHED_RANGES = 32
-
-
 def _day_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
     """Sorted days as runs of consecutive days (first, last)."""
     runs: list[list[dt.date]] = []
@@ -249,10 +245,9 @@ def revenue_for_days(orders: DataFrame, days: list[dt.date], has_null_day: bool)
     if has_null_day:
         cond = cond | day.isNull()
     if days and isinstance(orders.schema["order_date"].dataType, T.TimestampType):
-        runs = _day_runs(days)
-        if len(runs) > MAX_PUSHED_RANGES:
-            runs = [(runs[0][0], runs[-1][1])]
-        spans = [(ts >= _utc_midnight(a)) & (ts < _utc_midnight(b + dt.timedelta(days=1))) for a, b in runs]
+        spans = [
+            (ts >= _utc_midnight(a)) & (ts < _utc_midnight(b + dt.timedelta(days=1))) for a, b in _day_runs(days)
+        ]
         span = spans[0]
         for extra in spans[1:]:
             span = span | extra
@@ -283,42 +278,28 @@ def daily_revenue_stream(
     cannot replace a partition with nothing. Retrying a batch repeats the same merge and the same
     overwrite, so the result is exactly-once.
     """
-    stage_root = f"{checkpoint.rstrip('/')}/stage"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage = Stage(spark, stage_root)
-        try:
-            _, winners = merge_batch(spark, orders_path, batch, stage)
-            # Report days touched: those of the stored versions and of the versions they replaced.
-            touched = winners.select(utc_date(F.col("order_date")).alias("d")).unionByName(
-                winners.where(F.col("_displaced").isNotNull()).select(
-                    utc_date(F.col("_displaced.order_date")).alias("d")
-                )
-            )
-            values = [r["d"] for r in touched.distinct().collect()]
-            days = sorted(d for d in values if d is not None)
-            has_null = any(d is None for d in values)
-            fresh = revenue_for_days(read_current(spark, orders_path), days, has_null)
-            fresh = fresh.withColumn("_empty", F.lit(False))
-            touched_days = spark.createDataFrame([(d,) for d in days] + [(None,)] * has_null, "report_date date")
-            present = fresh.select(F.col("report_date").alias("_present"))
-            markers = (
-                touched_days.join(present, F.col("report_date").eqNullSafe(F.col("_present")), "left_anti")
-                .select(
-                    "report_date",
-                    *[
-                        F.lit(None).cast(fresh.schema[c].dataType).alias(c)
-                        for c in fresh.columns
-                        if c not in ("report_date", "_empty")
-                    ],
-                    F.lit(True).alias("_empty"),
-                )
-            )
-            write_table(
-                fresh.unionByName(markers), gold_path, ("report_date",), mode="overwrite", dynamic=True, rebalance=True
-            )
-        finally:
-            stage.close()
+        add_versions(spark, orders_path, batch, F.lit(f"batch-{batch_id}"))
+        # Report days touched: those of all stored versions of the batch's orders. Versions stay
+        # stored, so a batch that is tried again after a stop finds the same days.
+        versions = read_versions(spark, orders_path).alias("v")
+        ids = batch.select(KEY).distinct().alias("b")
+        same = F.col(f"v.{KEY}").eqNullSafe(F.col(f"b.{KEY}"))
+        touched = versions.join(ids, same, "left_semi").select(utc_date(F.col("order_date")).alias("d"))
+        values = [r["d"] for r in touched.distinct().collect()]
+        days = sorted(d for d in values if d is not None)
+        has_null = any(d is None for d in values)
+        fresh = revenue_for_days(read_current(spark, orders_path), days, has_null).withColumn("_empty", F.lit(False))
+        touched_days = spark.createDataFrame([(d,) for d in days] + [(None,)] * has_null, "report_date date")
+        present = fresh.select(F.col("report_date").alias("_present"))
+        rest = [c for c in fresh.columns if c not in ("report_date", "_empty")]
+        markers = touched_days.join(present, F.col("report_date").eqNullSafe(F.col("_present")), "left_anti").select(
+            "report_date", *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in rest], F.lit(True).alias("_empty")
+        )
+        write_table(
+            fresh.unionByName(markers), gold_path, ("report_date",), mode="overwrite", dynamic=True, rebalance=True
+        )
 
     orders = read_drop(spark, drop_dir, schema, "parquet", trigger.files_per_batch)
     query = trigger.apply(orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)).start()

@@ -181,7 +181,7 @@ def test_carry_forward_equals_plain_window_with_a_hot_key(spark):
         key = 1 if i % 3 else rng.choice([2, 3, None])  # key 1 holds two thirds of the rows
         data.append((key, i, rng.choice([None, None, f"m{i}"])))
     df = spark.createDataFrame(data, "k bigint, t int, m string")
-    got = {r.t: r.last_m for r in carry_forward(df, "k", ["t"], "m", "last_m", partitions=8).collect()}
+    got = {r.t: r.last_m for r in carry_forward(df, "k", ["t"], "m", "last_m").collect()}
     expected, last = {}, {}
     for key, t, m in sorted(data, key=lambda r: r[1]):
         if key is not None and m is not None:
