@@ -125,7 +125,7 @@ class Block:
         if not len(self._slots):
             return slots
         found = self._slots[np.maximum(slots, 0)]
-        return np.where((slots >= 0) & (found["fingerprint"] == _fingerprints(keys)), found["row"], -1)
+        return np.where((slots >= 0) & (found["fingerprint"] == _fingerprints(keys)), found["row"].astype(np.int64), -1)
 
     def span(self, row: int) -> tuple[int, int]:
         """First id and number of ids of a row."""
