@@ -24,7 +24,10 @@ class Shard:
         sizes = np.diff(np.append(starts, len(text)))
         begin, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
         within = np.arange(len(text)) - begin
-        rank, step = text.astype(np.int64), 1
+        rank, step = np.zeros(len(text), np.int64), 7  # seven characters of nine bits fit one number
+        for i in range(step):
+            rank = rank << 9 | text[begin + (within + i) % size]
+        _, rank = np.unique(rank, return_inverse=True)
         while step < depth:
             follows = rank[begin + (within + step) % size]
             _, rank = np.unique(rank * (int(rank.max()) + 1) + follows, return_inverse=True)

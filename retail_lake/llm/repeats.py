@@ -45,8 +45,13 @@ def _find_runs(length: int):
     def flush(held: list[list[np.ndarray]]) -> pa.RecordBatch:
         doc, row, a, b, at, anchor, content = (np.concatenate(c) for c in zip(*held, strict=True))
         order = np.lexsort((a, row, doc, content, anchor))
-        again = ~_first_of(anchor[order], content[order])
-        columns = [c[order].view(np.int64) for c in (doc, row, a, b, at, anchor, content)]
+        new = _first_of(anchor[order], content[order])
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        again = np.empty(len(a), bool)  # a repeated row is at the place of the first, not after it
+        again[order] = (doc[order] != doc[first]) | (row[order] != row[first]) | (a[order] != a[first])
+        # Rows stay in the order of the texts, where ids repeat and take little room in files.
+        anchor[again], content[again] = 0, 0
+        columns = [c.view(np.int64) for c in (doc, row, a, b, at, anchor, content)]
         return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(again)], [*names, "again"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +93,9 @@ def decide(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 
     Steps of a few windows come first; those that differ only in part are merged.
     """
+    doc, row, start = (table.column(n).to_numpy() for n in ("doc_id", "row", "start"))
+    order = np.lexsort((start, row, doc))
+    table = table.take(order[_first_of(doc[order], row[order], start[order])])  # of repeated rows one
     doc, row, start, at = (table.column(n).to_numpy() for n in ("doc_id", "row", "start", "anchor_at"))
     strings = table.column("bytes").to_pylist()
     sizes = np.array([len(s) for s in strings])
@@ -159,11 +167,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Spans (row, start, end in bytes) that cover all bytes to remove; they may overlap."""
     texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).cast("bigint").alias("doc_id"), row_key().alias("row"), "text")
     found = stored(texts.mapInArrow(_find_runs(length), _RUNS), "runs")
-    anchors = Window.partitionBy("anchor").orderBy("content", "doc_id", "row", "start")
+    place = F.struct("doc_id", "row", "start")
+    equal = Window.partitionBy("anchor", "content").orderBy("doc_id", "row", "start")
     every = Window.partitionBy("anchor")
     compared = stored(
         found.where(~F.col("again"))
-        .withColumn("again", F.coalesce(F.lag("content").over(anchors) == F.col("content"), F.lit(False)))
+        .withColumn("again", F.first(place).over(equal) != place)
         .withColumn("varied", F.min("content").over(every) != F.max("content").over(every))
         .where(F.col("again") | F.col("varied")),
         "compared",
