@@ -2,7 +2,7 @@
 
 Menus, notices and licence lines recur in many documents of a host. Lines above a limit are taken
 out, and a document of which too little is left is rejected. Copies of a document don't make its
-lines frequent: documents whose other lines have the same smallest hash count once.
+lines frequent: rows of a host with the same text count once.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ LEAST_LEFT = 0.5
 
 _WHITE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
-_LINE = pa.struct([("at", pa.int32()), ("line", pa.int64()), ("context", pa.int64()), ("words", pa.int32())])
+_LINE = pa.struct([("at", pa.int32()), ("line", pa.int64()), ("words", pa.int32())])
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = (
-    "row bigint, doc_id bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, lines array<struct<at:int,line:bigint,context:bigint,words:int>>"
+    "row bigint, doc_id bigint, host string, content bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+    "n_repeat_words bigint, lines array<struct<at:int,line:bigint,words:int>>"
 )
 
 
@@ -49,7 +49,7 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure(text: str) -> tuple[list[int], list[dict]]:
-    """The counts of a text and its lines that have words, each with a hash of its surroundings."""
+    """The counts of a text and its lines that have words."""
     raw = text.encode()
     words = raw.split()
     seen: set[bytes] = set()
@@ -59,10 +59,7 @@ def measure(text: str) -> tuple[list[int], list[dict]]:
             repeats += line in seen
             seen.add(line)
             hashed = xxhash.xxh64_intdigest(b" ".join(own)) - 2**63
-            lines.append({"at": at, "line": hashed, "context": 0, "words": len(own)})
-    first, second = [*sorted({x["line"] for x in lines})[:2], 0, 0][:2]
-    for x in lines:
-        x["context"] = second if x["line"] == first else first
+            lines.append({"at": at, "line": hashed, "words": len(own)})
     n_chars = len(text) - (len(raw) - len(raw.translate(None, _WHITE)))
     n_symbols = len(raw) - len(raw.translate(None, _SYMBOLS))
     return [len(words), n_chars, n_symbols, repeats, repeated_words(words)], lines
@@ -70,11 +67,11 @@ def measure(text: str) -> tuple[list[int], list[dict]]:
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [measure(t) for t in texts_of(batch.column(3))]
+        found = [measure(t) for t in texts_of(batch.column(4))]
         counts = [pa.array([f[0][i] for f in found], pa.int64()) for i in range(len(_COUNTS))]
         lines = pa.array([f[1] for f in found], pa.list_(_LINE))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], *counts, lines], ["row", "doc_id", "host", *_COUNTS, "lines"]
+            [*batch.columns[:4], *counts, lines], ["row", "doc_id", "host", "content", *_COUNTS, "lines"]
         )
 
 
@@ -88,16 +85,23 @@ def judge(docs: DataFrame, host: str = "source", least_docs: int = LEAST_DOCS, l
     """
     measured = stored(
         docs.select(
-            row_key().alias("row"), F.col("doc_id").cast("bigint"), F.coalesce(host, F.lit("")).alias("host"), "text"
+            row_key().alias("row"),
+            F.col("doc_id").cast("bigint"),
+            F.coalesce(host, F.lit("")).alias("host"),
+            F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"),
+            "text",
         ).mapInArrow(_measured, _SCHEMA),
         "quality",
     )
-    lines = measured.select("row", "host", F.inline("lines"))
-    limits = measured.groupBy("host").agg(
-        F.greatest(F.lit(float(least_docs)), least_share * F.count(F.lit(1))).alias("limit")
+    lines = measured.select("row", "host", "content", F.inline("lines"))
+    limits = (
+        measured.select("host", "content")
+        .distinct()
+        .groupBy("host")
+        .agg(F.greatest(F.lit(float(least_docs)), least_share * F.count(F.lit(1))).alias("limit"))
     )
     frequent = (
-        lines.select("host", "line", "context")
+        lines.select("host", "line", "content")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -133,6 +133,17 @@ def test_boilerplate_is_rejected_and_copies_are_not(spark):
     assert kept[100] == copied and notice not in kept[200]
 
 
+def test_menu_of_several_lines_is_frequent_beside_many_copies(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu, copied = [text(20) for _ in range(5)], "\n".join(text(30) for _ in range(4))
+    data = [(i, "\n".join([*menu, text(10)]), "h", None) for i in range(22)]
+    data += [(100 + i, copied, "h", None) for i in range(3_000)]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert all(sorted(got[i].frequent) == [0, 1, 2, 3, 4] and not got[i].kept for i in range(22))
+    assert all(got[100 + i].frequent is None and got[100 + i].kept for i in range(3_000))
+
+
 def test_curve_steps_to_neighbours_and_shards_are_even(docs, rows):
     cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
     place = hilbert_index(cells, 3)
