@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.common import row_key
 
+# A private key in text form: header fields if it has any, then its whole body. Keys also stand in
+# quoted strings, with line feeds written as \n, or on one line. The first line can be the same in
+# all keys of a type, so the value is the body up to the END line; of a key that was cut off, it is
+# all lines that follow. Possessive repeats keep the search linear.
+_BREAK = "(?:\\s|\\\\[nr])"
+_END = "-----END [A-Z ]*PRIVATE KEY-----"
+_KEY = (
+    f"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:{_BREAK}*+[A-Za-z]+-[A-Za-z]+:\\x20?[^\\s\\\\]++)*+"
+    f"(?:[A-Za-z0-9+/=\\s\\\\]++(?={_END})|(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++))(?:{_END})?"
+)
+
 # Kind, pattern, group that holds the value, least characters of the value. These are always
 # reported. A length in the pattern gives the same matches as a check afterwards where the pattern
 # can't start anew inside a run that was too short.
@@ -31,7 +42,7 @@ MORE = [
     ("service", "\\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_)[A-Za-z0-9_-]{16,}", 0, 20),
     ("signed", "\\beyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 0, 40),
     ("address", "://[^\\s/:@]+:([^\\s/:@]+)@", 1, 6),
-    ("private", "-----BEGIN [A-Z ]*PRIVATE KEY-----\\s*([A-Za-z0-9+/=]+)", 1, 16),
+    ("private", _KEY, 1, 16),
 ]
 #: A value with more owners than this is an example.
 MOST_OWNERS = 2
@@ -44,6 +55,8 @@ def _matches(pattern: str, group: int, least: int) -> Column:
     """
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) if group else found
+    if pattern == _KEY:  # the same key with other line breaks has the same value
+        values = F.transform(values, lambda v: F.regexp_replace(v, _BREAK, ""))
     zipped = F.arrays_zip(found.alias("found"), F.split("text", pattern).alias("gap"), values.alias("value"))
     return F.when(
         F.col("text").rlike(pattern),

@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retail_lake.llm import credentials, decontaminate, line_dedup, packing, quality, repeats, simhash, token_shards
+from retail_lake.llm.common import row_key
 from retail_lake.llm.hilbert import assign_shards, hilbert_index
 from retail_lake.llm.perfect_hash import PerfectHash
 from retail_lake.llm.url_filter import filter_urls
@@ -191,3 +192,31 @@ def test_copied_credentials_are_examples_and_own_ones_live(spark):
     docs = spark.createDataFrame(data, SCHEMA)
     found = {len(r.secrets): [(s.kind, s.start, s.end, s.live) for s in r.secrets] for r in credentials.find_secrets(docs).collect()}
     assert found == {1: [("assign", 4, 4 + len(example), False)], 2: [("assign", 2, len(own), True), ("service", 9, len(own), True)]}
+
+
+def test_private_keys_are_told_apart_by_their_whole_body(spark):
+    # All keys here are made up for the test; like real ones of a type, they begin with the same line.
+    rng = random.Random(7)
+    line = lambda n=64: "".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=n))
+    first = line()
+    begin, end = "-----BEGIN OPENSSH PRIVATE KEY-----", "-----END OPENSSH PRIVATE KEY-----"
+    keys = ["\n".join([begin, first, line(), line(20) + "==", end]) for _ in range(12)]
+    keys[1] = keys[1].replace("\n", "\\n")
+    keys[2] = keys[2].replace("\n", "\r\n    ")
+    keys[3] = keys[3].replace("\n", " ")
+    keys[4] = keys[4].replace(begin, f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n")
+    keys[5] = "\n".join(keys[5].split("\n")[:3])  # cut off
+    copied = "\n".join([begin, first, line(), end])
+    texts = [f"my key:\n{k}\nand more words" for k in keys] + [copied, copied.replace("\n", "\n  "), copied.replace("\n", "\\n")]
+    docs = spark.createDataFrame([(i, t, f"owner{i}", None) for i, t in enumerate(texts)], SCHEMA)
+    found = docs.withColumn("row", row_key()).join(credentials.find_secrets(docs), "row").collect()
+    got = {r.doc_id: [r.text[s.start : s.end] for s in r.secrets if s.kind == "private" and s.live] for r in found}
+    assert got == {i: [k] for i, k in enumerate(keys)}
+
+
+def test_many_private_key_headers_and_a_long_body_are_searched_quickly(spark):
+    # Made up for the test: no real key looks like this.
+    begin = "-----BEGIN PRIVATE KEY-----\n"
+    texts = [begin * 30_000, begin + ("Ab1+" * 16 + "\n") * 30_000, begin + "A-b: c\n" * 30_000]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert [len(r.secrets) for r in credentials.find_secrets(docs).collect()] == [1]
