@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from retail_lake.llm.common import batches, free_name, row_key, texts_of
 
 TABLES, PLACES = 6, 7
-#: Windows that meet by chance agree in fewer places than this share, edited copies in more.
-ALIKE = 0.45
+#: Windows that meet by chance are more edits apart than this share of their length.
+MOST_EDITS = 0.36
 #: Items of one pass over the documents; a larger benchmark takes several passes.
 BLOCK = 1_000
 #: Items with fewer characters can't be told from ordinary text and are left out.
@@ -34,6 +34,7 @@ LEAST_CHARS = 12
 _SMALLEST = 8  # characters of a window
 _BUFFER = 1_000_000  # characters of the documents that are searched at once
 _FILTER_BITS = 20
+_PAIRS = 4_000  # pairs of windows that are compared at once
 
 MATCHES = pa.schema(
     [
@@ -54,7 +55,10 @@ def normal(text: str | None) -> bytes:
 
 
 def window_size(n: int) -> int:
-    """Window for an item of n characters: a sixth to a third of it, 32 at least where that fits."""
+    """Window for an item of n characters: 32 where that is at most two thirds and at least a twelfth.
+
+    Shorter items have windows of a third to two thirds, longer ones of a twelfth to a sixth.
+    """
     size = _SMALLEST
     while 3 * size <= n and (size < 32 or 12 * size <= n):
         size *= 2
@@ -93,6 +97,7 @@ class ItemIndex:
         self.items, self.similarity = items, similarity
         self._text = np.frombuffer(b"".join(t for _, t in items), np.uint8)
         self._begin = np.cumsum([0, *(len(t) for _, t in items)])[:-1]
+        self._maps = self._places()
         by_size: dict[int, list[int]] = defaultdict(list)
         for number, (_, text) in enumerate(items):
             by_size[window_size(len(text))].append(number)
@@ -126,17 +131,54 @@ class ItemIndex:
                 same = high - low
                 hits = np.repeat(starts[hits], same)
                 at = np.arange(same.sum()) + np.repeat(low - np.cumsum(same) + same, same)
-                alike = self._alike(text, hits, number[at], offsets[at], size) >= ALIKE
+                alike = self._edits(text, hits, number[at], offsets[at], size) <= MOST_EDITS
                 found.update(zip((hits - offsets[at])[alike].tolist(), number[at][alike].tolist(), strict=True))
         yield from found
 
-    def _alike(self, text: np.ndarray, starts: np.ndarray, items: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-        """Share of the places at which two windows have the same character."""
-        same = np.zeros(len(starts), np.int32)
-        begin = self._begin[items] + offsets
-        for i in range(size):
-            same += text[starts + i] == self._text[begin + i]
-        return same / size
+    def _places(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each character that items have, a bitmap of its places in them, and its row by byte.
+
+        Each number of a bitmap holds 64 places and begins eight after the one before it, so 56
+        places from any one on can be read at once. Row 0 is for all other characters.
+        """
+        used = np.unique(self._text)
+        row = np.zeros(256, np.int64)
+        row[used] = np.arange(1, len(used) + 1)
+        maps = np.zeros((len(used) + 1, len(self._text) // 8 + 1), np.uint64)
+        for c in used:
+            bits = np.packbits(self._text == c, bitorder="little")
+            bits = np.pad(bits, (0, maps.shape[1] + 7 - len(bits)))
+            maps[row[c]] = np.lib.stride_tricks.sliding_window_view(bits, 8).copy().view("<u8")[:, 0]
+        return maps, row
+
+    def _edits(self, text: np.ndarray, starts: np.ndarray, items: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+        """Edit distance of windows of the text and of items, as a share of the length compared.
+
+        At most 56 characters are compared, so that a column of the distance table is one integer
+        (see best_match); many pairs are worked on at once.
+        """
+        size = min(size, 56)
+        maps, row = self._maps
+        one, last = np.uint64(1), np.uint64(size - 1)
+        shares = [np.zeros(0)]
+        for i in range(0, len(starts), _PAIRS):
+            at = starts[i : i + _PAIRS]
+            begin = self._begin[items[i : i + _PAIRS]] + offsets[i : i + _PAIRS]
+            number, shift = begin >> 3, (begin & 7).astype(np.uint64)
+            up, down = np.full(len(at), 2**64 - 1, np.uint64), np.zeros(len(at), np.uint64)
+            score = np.full(len(at), size, np.uint64)
+            best = score.copy()
+            for step in range(size):
+                same = maps[row[text[at + step]], number] >> shift
+                diagonal = (((same & up) + up) ^ up) | same | down
+                right_up, right_down = down | ~(diagonal | up), up & diagonal
+                score += right_up >> last & one
+                score -= right_down >> last & one
+                np.minimum(best, score, out=best)
+                right_up = right_up << one | one
+                up, down = right_down << one | ~(diagonal | right_up), right_up & diagonal
+            shares.append(best / size)
+        return np.concatenate(shares)
 
 
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:

@@ -185,6 +185,19 @@ def test_items_are_found_when_edited_and_not_in_other_texts(spark, docs, rows):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1000 + i, i) for i in range(20)}
 
 
+def test_windows_with_shifted_characters_are_few_edits_apart():
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)).encode()
+    for size in (8, 32, 64, 128):
+        item = text(400)
+        own = [item[:size], b"x" + item[: size - 1], item[1 : size + 1], text(size)]
+        index = decontaminate.ItemIndex([(0, item)], 0.8)
+        whole, zeros = np.frombuffer(b"".join(own), np.uint8), np.zeros(4, np.int64)
+        got = index._edits(whole, np.arange(4) * size, zeros, zeros, size)
+        length = min(size, 56)
+        assert got[0] == 0 and got[1] <= 2 / length and got[2] == 1 / length and got[3] > decontaminate.MOST_EDITS
+
+
 def test_copied_credentials_are_examples_and_own_ones_live(spark):
     # All credentials here are made up for the test.
     example, own = "token = ghp_" + "Ab1" * 12, "é token: ghp_" + "Zy9" * 12
