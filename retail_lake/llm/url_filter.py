@@ -16,7 +16,7 @@ from retail_lake.llm.common import stored
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789-._~/%?=&+"
 
-#: Most labelled URLs that the trees learn from: those with the smallest hashes.
+#: Most distinct labelled URLs that the trees learn from: those with the smallest hashes.
 EXAMPLES = 10_000
 FEATURES = [
     "url_length", "host_length", "path_length", "host_depth", "path_depth", "digits", "entropy", "parameters",
@@ -86,8 +86,11 @@ class UrlModel:
 
         Without examples of both verdicts every URL gets the only one seen, or 'allow'.
         """
+        # Only hashes are made distinct over the whole table; URLs are once the last hash is known.
         order = F.xxhash64("url", "blocked")
-        chosen = labelled.select("url", "host", "path", "blocked").orderBy(order, "url").limit(examples)
+        smallest = labelled.select(order.alias("h")).distinct().orderBy("h").limit(examples)
+        last = smallest.agg(F.max("h")).first()[0]
+        chosen = labelled.where(order <= F.lit(last)).select("url", "host", "path", "blocked").distinct()
         sample = stored(_lexical(chosen), "url-examples")
         seen = sample.agg(F.count(F.lit(1)).alias("n"), F.avg("blocked").alias("blocked")).first()
         self.share = float(seen["blocked"] or 0.0)

@@ -11,13 +11,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retail_lake.llm import credentials, decontaminate, line_dedup, packing, quality, repeats, simhash, token_shards
 from retail_lake.llm.common import row_key
 from retail_lake.llm.hilbert import assign_shards, hilbert_index
 from retail_lake.llm.perfect_hash import PerfectHash
-from retail_lake.llm.url_filter import filter_urls
+from retail_lake.llm.url_filter import UrlModel, filter_urls
 
 SCHEMA = "doc_id bigint, text string, source string, row string"  # row: a name the operators use too
 
@@ -123,6 +124,15 @@ def test_url_rules_decide_and_trees_separate_the_rest(spark):
     assert sum(got[i].verdict == ("allow" if i % 2 else "block") for i in range(400)) >= 380
 
 
+def test_a_repeated_url_is_one_example(spark):
+    urls = [(f"https://a{i}.{'good' if i % 2 else 'bad'}.org/", f"a{i}.org", "/", i % 2) for i in range(40)]
+    labelled = spark.createDataFrame(urls, "url string, host string, path string, blocked int")
+    first = labelled.orderBy(F.xxhash64("url", "blocked")).limit(1)
+    many = labelled.unionByName(first.crossJoin(spark.range(500)).drop("id"))
+    once, repeated = UrlModel(labelled, 30, trees=1), UrlModel(many, 30, trees=1)
+    assert 0 < repeated.share < 1 and repeated.share == once.share
+
+
 def test_boilerplate_is_rejected_and_copies_are_not(spark):
     rng = random.Random(5)
     text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
