@@ -67,8 +67,11 @@ def links(found: DataFrame, radius: int) -> DataFrame:
     found: distinct values in column fp. A bucket's fingerprints are not paired with each other:
     two of them are within 2 bits exactly if they have a common neighbour at one bit, or are
     neighbours, so each is sent to its neighbours that differ outside the bucket's mask. At most
-    65 fingerprints meet there, whatever the size of the bucket.
+    65 fingerprints meet there, whatever the size of the bucket. For a radius of 1 they are only
+    linked to the neighbour itself. Another radius is an error.
     """
+    if radius not in (1, 2):
+        raise ValueError(f"radius must be 1 or 2, not {radius}")
     tables = F.array(
         *(
             F.struct(F.lit(t).alias("table"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("key"))
@@ -88,12 +91,14 @@ def links(found: DataFrame, radius: int) -> DataFrame:
         "fp", F.explode(F.transform(flips[F.col("table")], lambda x: F.col("fp").bitwiseXOR(x))).alias("near")
     )
     met = sent.groupBy("near").agg(F.collect_set("fp").alias("fps")).where(F.size("fps") > 1)
-    least = F.array_min("fps")
+    if radius == 1:
+        met = met.where(F.array_contains("fps", F.col("near")))
+    least = F.array_min("fps") if radius == 2 else F.col("near")
     return met.select(least.alias("a"), F.explode("fps").alias("b")).where("a != b").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """Groups of documents whose SimHash fingerprints are linked at `radius` or fewer bits.
+    """Groups of documents whose SimHash fingerprints are linked at `radius` (1 or 2) or fewer bits.
 
     Returns one row per input row: doc_id, fingerprint (16 hex digits), component_id (the smallest
     doc_id reachable over links) and row (the key of its id and text). Documents without words,

@@ -74,6 +74,15 @@ def test_near_duplicate_groups_equal_union_find(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_links_keep_to_the_radius_and_others_are_refused(spark):
+    found = spark.createDataFrame([(0,), (0b1001,), (0b1011,), (1 << 40,)], "fp bigint")
+    pairs = {frozenset(r) for r in simhash.links(found, 1).collect()}
+    assert pairs == {frozenset((0b1001, 0b1011)), frozenset((0, 1 << 40))}
+    for radius in (0, 3):
+        with pytest.raises(ValueError, match="radius"):
+            simhash.near_duplicates(found.selectExpr("fp as doc_id", "'a' as text"), radius=radius)
+
+
 def test_repeated_bytes_equal_a_scan_of_all_windows(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in sorted(dict((r[0], r) for r in rows).values(), key=lambda r: r[0]):
