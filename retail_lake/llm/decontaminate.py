@@ -29,11 +29,13 @@ TABLES, PLACES = 6, 7
 MOST_EDITS = 0.36
 #: Items of one pass over the documents; a larger benchmark takes several passes.
 BLOCK = 1_000
-#: Items with fewer characters can't be told from ordinary text and are left out.
+#: Edited copies of items with fewer bytes can't be told from ordinary text: they are only found
+#: as they are, as whole words.
 LEAST_CHARS = 12
 _SMALLEST = 8  # characters of a window
 _BUFFER = 1_000_000  # characters of the documents that are searched at once
 _FILTER_BITS = 20
+_IN_WORD = np.array([c >= 128 or chr(c).isalnum() or c == ord("_") for c in range(256)])
 _PAIRS = 4_000  # pairs of windows that are compared at once
 
 MATCHES = pa.schema(
@@ -54,6 +56,11 @@ def normal(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split())
 
 
+def most_edits(n: int, similarity: float) -> int:
+    """Edits allowed in an item of n characters; rounding keeps 1 - 0.8 from falling short of 0.2."""
+    return int(round((1 - similarity) * n, 6))
+
+
 def window_size(n: int) -> int:
     """Window for an item of n characters: 32 where that is at most two thirds and at least a twelfth.
 
@@ -86,6 +93,14 @@ def _walks(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
+def _keys(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the strings of a size at the given starts."""
+    keys = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        keys = keys * np.uint64(0x100000001B3) + text[starts + i]
+    return keys
+
+
 def _short(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
@@ -99,8 +114,13 @@ class ItemIndex:
         self._begin = np.cumsum([0, *(len(t) for _, t in items)])[:-1]
         self._maps = self._places()
         by_size: dict[int, list[int]] = defaultdict(list)
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
         for number, (_, text) in enumerate(items):
-            by_size[window_size(len(text))].append(number)
+            if len(text) < LEAST_CHARS:
+                self.short[len(text)][text].append(number)
+            else:
+                by_size[window_size(len(text))].append(number)
+        self.short = {n: dict(own) for n, own in self.short.items()}
         self.sizes = {size: self._tables(size, own) for size, own in by_size.items()}
 
     def _tables(self, size: int, own: list[int]) -> list[tuple[np.ndarray, ...]]:
@@ -135,6 +155,21 @@ class ItemIndex:
                 found.update(zip((hits - offsets[at])[alike].tolist(), number[at][alike].tolist(), strict=True))
         yield from found
 
+    def short_in(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Places where a short item stands as whole words, as (place in the text, number of the item)."""
+        if not self.short:
+            return
+        inside = np.zeros(len(text) + 1, bool)  # between two characters of a word
+        inside[1:-1] = _IN_WORD[text[1:]] & _IN_WORD[text[:-1]]
+        starts = np.flatnonzero(~inside[:-1] & (text != ord(" ")))
+        for size, items in self.short.items():
+            wanted = _keys(np.frombuffer(b"".join(items), np.uint8), np.arange(len(items)) * size, size)
+            at = starts[starts + size <= len(text)]
+            at = at[~inside[at + size]]
+            for place in at[np.isin(_keys(text, at, size), wanted)].tolist():
+                for number in items.get(text[place : place + size].tobytes(), ()):
+                    yield place, number
+
     def _places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each character that items have, a bitmap of its places in them, and its row by byte.
 
@@ -217,10 +252,19 @@ def _searcher(index: Callable[[], ItemIndex]) -> Callable[[Iterator[pa.RecordBat
             middle = place + len(items.items[number][1]) // 2
             doc = min(max(int(np.searchsorted(starts, middle, "right")) - 1, 0), len(held) - 1)
             places[doc, number].append(place - int(starts[doc]))
+        seen: set[tuple[int, int]] = set()
+        for place, number in items.short_in(text):
+            doc = int(np.searchsorted(starts, place, "right")) - 1
+            if (doc, number) not in seen:
+                seen.add((doc, number))
+                row, doc_id, own = held[doc]
+                item_id, item = items.items[number]
+                first = own[: place - int(starts[doc])].count(b" ")
+                yield row, doc_id, item_id, 0, first, item.count(b" ") + 1
         for (doc, number), found in places.items():
             row, doc_id, own = held[doc]
             item_id, item = items.items[number]
-            most = int((1 - items.similarity) * len(item))
+            most = most_edits(len(item), items.similarity)
             best, last = None, None
             for place in sorted(found):
                 if last is not None and place - last <= most:
@@ -256,16 +300,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
     An item is found if its edit distance to some part of the document is at most 1 - similarity of
     its length, both with single spaces and A-Z in lower case. Returns row (the key of the
-    document's id and text), doc_id, item_id, distance, first_word and n_words. Items that are null
-    or shorter than 12 characters are left out; repeated items are found each by itself; null texts
-    hold nothing. The benchmark is read in blocks, each searched for in one pass over all documents.
+    document's id and text), doc_id, item_id, distance, first_word and n_words. Items shorter than 12
+    bytes are found only unedited and as whole words. Items that are null or have no words are left
+    out; repeated items are found each by itself; null texts hold nothing. The benchmark is read in blocks, each searched for in one pass over all documents.
     """
     spark = docs.sparkSession
     texts = docs.select(row_key().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     items = (
         (r.item_id, normal(r.text)) for r in benchmark.select("item_id", "text").toLocalIterator()
     )
-    items = (i for i in items if len(i[1]) >= LEAST_CHARS)
+    items = (i for i in items if i[1])
     found = []
     while block := list(islice(items, BLOCK)):
         index = spark.sparkContext.broadcast(ItemIndex(block, similarity))

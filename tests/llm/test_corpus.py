@@ -201,7 +201,17 @@ def test_items_are_found_when_edited_and_not_in_other_texts(spark, docs, rows):
     got = decontaminate.find_items(
         docs.unionByName(spark.createDataFrame(edited, SCHEMA)), spark.createDataFrame(items, "item_id bigint, text string")
     )
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1000 + i, i) for i in range(20)}
+    # Document 45 has the short item as a word of its own.
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1000 + i, i) for i in range(20)} | {(45, 51)}
+
+
+def test_short_items_are_whole_words_and_the_limit_itself_is_allowed(spark):
+    item = "".join(random.Random(4).choices("abcdefghijklmnopqrst", k=100))
+    texts = ["So: 6 x  7 = 42.", "16 x 7 = 42", "6 x 7 = 421", "6 x 7", "= 42", "é6 x 7 = 42", item[:40] + "?" * 20 + item[60:], item[:40] + "?" * 21 + item[61:]]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    items = spark.createDataFrame([(1, "6 X 7 = 42"), (2, item), (3, " ")], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id, r.distance, r.first_word, r.n_words) for r in decontaminate.find_items(docs, items).collect()}
+    assert got == {(0, 1, 0, 1, 5), (6, 2, 20, 0, 1)}
 
 
 def test_windows_with_shifted_characters_are_few_edits_apart():
