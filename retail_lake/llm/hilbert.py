@@ -48,21 +48,36 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number: strings by their first six bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.substring(F.hex(F.encode(name, "UTF-8")), 1, 12)
-        return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(df: DataFrame, name: str, bins: int) -> list[str]:
+    """The values that end bins of about equal counts, by the order of whole texts."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    values = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "curve-values")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        values.groupBy("part")
+        .agg(F.sum("n").alias("size"))
+        .select(
+            "part",
+            F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"),
+            F.sum("size").over(Window.partitionBy()).alias("total"),
+        )
+    )
+    so_far = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = values.withColumn("upto", F.sum("n").over(so_far)).join(starts, "part")
+    ends = F.expr(f"least((start + upto) * {bins} div total, {bins - 1}) > (start + upto - n) * {bins} div total")
+    return [r.value for r in placed.where(ends).select("value").collect()]
 
 
 def curve_order(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """The Hilbert index of each row. Nulls fall in the lowest bin of their dimension."""
     steps = [i / 2**bits for i in range(1, 2**bits)]
-    values = {d: _number(df, d) for d in dimensions}
-    cuts = df.select(*(F.percentile_approx(v, steps, 1000).alias(d) for d, v in values.items())).first()
+    texts = {d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)}
+    values = {d: F.col(d) if d in texts else F.col(d).cast("double") for d in dimensions}
+    cuts = {d: _text_cuts(df, d, 2**bits) for d in texts}
+    if numbers := [F.percentile_approx(v, steps, 1000).alias(d) for d, v in values.items() if d not in texts]:
+        cuts |= df.select(*numbers).first().asDict()
     cells = [
-        sum((F.coalesce(v > c, F.lit(False)).cast("int") for c in sorted(set(cuts[d] or []))), F.lit(0))
+        sum((F.coalesce(v > F.lit(c), F.lit(False)).cast("int") for c in sorted(set(cuts[d] or []))), F.lit(0))
         for d, v in values.items()
     ]
 

@@ -177,6 +177,15 @@ def test_curve_steps_to_neighbours_and_shards_are_even(docs, rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_tell_texts_with_the_same_beginning_apart(spark):
+    rng = random.Random(2)
+    data = [(i, None, f"https://www.example.org/{rng.randrange(64):02}", None) for i in range(512)]
+    sources = defaultdict(set)
+    for r in assign_shards(spark.createDataFrame(data, SCHEMA), ["source", "doc_id"], 8, ["doc_id"]).collect():
+        sources[r.shard].add(r.source)
+    assert len(sources) == 8 and max(map(len, sources.values())) <= 36
+
+
 def test_packed_pieces_hold_every_id_once(docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     whole, pieces, sequences = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
