@@ -37,11 +37,12 @@ BASE = [
     ("hex", "[0-9a-f]{32,}", 0, 32),
 ]
 # Reported only if the value looks live: prefixed service tokens, signed web tokens, passwords in
-# addresses, private keys.
+# addresses, private keys. A signed token starts where no character of one stands before it, and
+# possessive repeats never go back, so long texts of token characters are searched in one go.
 MORE = [
     ("service", "\\b(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_)[A-Za-z0-9_-]{16,}", 0, 20),
-    ("signed", "\\beyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 0, 40),
-    ("address", "://[^\\s/:@]+:([^\\s/:@]+)@", 1, 6),
+    ("signed", "(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\\.eyJ[A-Za-z0-9_-]++\\.[A-Za-z0-9_-]++", 0, 40),
+    ("address", "://[^\\s/:@]++:([^\\s/:@]++)@", 1, 6),
     ("private", _KEY, 1, 16),
 ]
 #: A value with more owners than this is an example.

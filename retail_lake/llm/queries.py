@@ -12,6 +12,7 @@ from retail_lake.llm.decontaminate import find_items
 from retail_lake.llm.hilbert import assign_shards
 from retail_lake.llm.line_dedup import drop_common_lines, lines_of
 from retail_lake.llm.packing import pack
+from retail_lake.llm.pieces import encode_texts
 from retail_lake.llm.quality import judge
 from retail_lake.llm.credentials import BASE, find_secrets
 from retail_lake.llm.repeats import remove_repeats
@@ -116,3 +117,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         _spans(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"),
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and a digest of the text they decode to."""
+    encoded = encode_texts(load(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

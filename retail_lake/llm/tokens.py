@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from tokenizers import Tokenizer
 
-#: Words kept in memory by each Python worker; beyond that the memory is emptied and filled anew.
-KEPT_WORDS = 1_000_000
-#: Characters of the texts whose words are looked up at once.
-GROUP = 2_000_000
+#: Words of a generation of the memory (see WordMemory). Each Python worker holds two at most.
+KEPT_WORDS = 200_000
+#: Characters of a text that are cut into words at once.
+PIECE = 1_000_000
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Texts of these characters only are cut into words, numbers, marks and white space.
@@ -26,6 +26,43 @@ _WORDS = re.compile(f" ?'[{_LATIN}]+| ?[{_LATIN}]+| ?[0-9]+| ?[^\\s{_LATIN}0-9]+
 _BARE = re.compile(f"'[{_LATIN}]+|[{_LATIN}]+|[0-9]+|[^\\s{_LATIN}0-9]+")
 # Any other text is only cut before a space that a visible character follows.
 _SPACED = re.compile(r" (?=\S)")
+# Without İ, whose lower case is two characters.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+
+
+class _Marks(dict):
+    """How a tokenizer's model writes each character, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._write = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self._write(chr(code)))
+        return self[code]
+
+
+class WordMemory(dict):
+    """What a function gave for each word, in bounded memory.
+
+    When a generation is full it becomes the old one, and the old one before it is dropped. Words
+    in use are taken over from the old generation, so frequent words are never worked out anew.
+    """
+
+    def __init__(self, function: Callable[[str], bytes], kept: int = KEPT_WORDS):
+        super().__init__()
+        self._function, self._kept = function, kept
+        self._old: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        value = self._old.get(word)
+        if value is None:
+            value = self._function(word)
+        if len(self) >= self._kept:
+            self._old = dict(self)
+            self.clear()
+        self[word] = value
+        return value
 
 
 class WordTokenizer:
@@ -40,46 +77,34 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
-        self._ids: dict[str, bytes] = {}
-        spaced, bare = self._encode([" Aé", "aé"])
-        self._folds = spaced == bare  # spaces and upper case make no difference
+        self._folds = self._whole(" Aé") == self._whole("aé")  # spaces and upper case make no difference
+        self._model = self._tokenizer.model
+        self._marks = _Marks(self._tokenizer)
+        # Words of letters can skip the steps that split and rewrite texts, if that gives the same ids.
+        probe = [" The", "the", " unbelievably", "Xylophone", " a", " Größe", "ÉLÈVE"]
+        self._direct = all(self._letters(w) == self._whole(w) for w in probe)
+        self._ids = WordMemory(self._word)
 
-    def _encode(self, parts: list[str]) -> Iterator[bytes]:
-        for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False):
-            yield array("I", e.ids).tobytes()
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        word = word.strip(" ").lower() if self._folds else word
+        return array("I", [t.id for t in self._model.tokenize(word.translate(self._marks))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        return self._letters(word) if self._direct and _LETTERS.fullmatch(word) else self._whole(word)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if self._special and self._special.search(text):
-            return next(self._encode([text]))
-        return b"".join(ids for piece in _pieces(text) for ids in self._encode_group([piece]))
-
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text in turn; words that neighbouring texts share are looked up once."""
-        held: list[str] = []
-        size = 0
-        for text in texts:
-            alone = len(text) > GROUP or (self._special and self._special.search(text))
-            if held and (alone or size + len(text) > GROUP):
-                yield from self._encode_group(held)
-                held, size = [], 0
-            if alone:
-                yield self.encode(text)
-            else:
-                held.append(text)
-                size += len(text)
-        yield from self._encode_group(held)
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
-        parts = [_parts(t, self._folds) for t in texts]
+            return self._whole(text)
         known = self._ids
-        wanted = set().union(*parts)
-        new = list(wanted.difference(known))
-        if len(known) + len(new) > KEPT_WORDS:
-            known.clear()
-            new = list(wanted)
-        known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join([known[p] for p in own]) for own in parts]
+        return b"".join([known[word] for piece in _pieces(text) for word in _parts(piece, self._folds)])
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text in turn."""
+        return map(self.encode, texts)
 
 
 def _parts(text: str, folds: bool) -> list[str]:
@@ -92,7 +117,7 @@ def _parts(text: str, folds: bool) -> list[str]:
 def _pieces(text: str) -> Iterator[str]:
     """A long text in pieces that start at a space before a visible character."""
     start = 0
-    while len(text) - start > GROUP and (cut := _SPACED.search(text, start + GROUP)):
+    while len(text) - start > PIECE and (cut := _SPACED.search(text, start + PIECE)):
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]

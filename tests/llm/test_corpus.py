@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import Counter, defaultdict
@@ -271,3 +272,11 @@ def test_many_private_key_headers_and_a_long_body_are_searched_quickly(spark):
     texts = [begin * 30_000, begin + ("Ab1+" * 16 + "\n") * 30_000, begin + "A-b: c\n" * 30_000]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
     assert [len(r.secrets) for r in credentials.find_secrets(docs).collect()] == [1]
+
+
+@pytest.mark.parametrize("part", ["eyJ-", "eyJa.", "token ", "AKIAQ ", "://a:", "-----BEGIN ", "0123456789abcdef" * 2])
+def test_long_texts_of_secret_beginnings_are_searched_quickly(spark, part):
+    docs = spark.createDataFrame([(1, part * (1_000_000 // len(part)), "s")], "doc_id bigint, text string, source string")
+    began = time.monotonic()
+    credentials.find_secrets(docs).count()
+    assert time.monotonic() - began < 30
