@@ -37,13 +37,15 @@ def carry_forward(df: DataFrame, key: str, order: Sequence[str], marker: str, ou
     """For each row, the last non-null `marker` among rows with the same key at or before it.
 
     `order` must order rows within a key totally (ties make the answer ambiguous); its first column
-    is a time, a date or a number. Rows with a null key get a null result.
+    is a time, a date or a number. Rows with a null key get a null result; however many there are,
+    they are dealt over all tasks.
     """
-    blocked = df.withColumn(_BLOCK, _block(df, order[0]))
+    block = F.when(F.col(key).isNull(), F.xxhash64(*order)).otherwise(_block(df, order[0]))
+    blocked = df.withColumn(_BLOCK, block)
     so_far = Window.partitionBy(key, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocked.withColumn(_LOCAL, F.last(marker, ignorenulls=True).over(so_far))
     ordering = F.when(F.col(marker).isNotNull(), F.struct(*order))
-    blocks = blocked.groupBy(key, _BLOCK).agg(F.max_by(marker, ordering).alias(_LAST))
+    blocks = blocked.where(F.col(key).isNotNull()).groupBy(key, _BLOCK).agg(F.max_by(marker, ordering).alias(_LAST))
     earlier = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(key, _BLOCK, F.last(_LAST, ignorenulls=True).over(earlier).alias(_INCOMING))
     value = F.coalesce(_LOCAL, _INCOMING)

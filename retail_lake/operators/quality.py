@@ -10,7 +10,7 @@ and no table is scanned once per rule.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -369,14 +369,3 @@ def gate_row(spark: SparkSession, results: DataFrame) -> DataFrame:
         F.col("status"),
     )
     return results.unionByName(verdict)
-
-
-def metrics_for(
-    table: str,
-    df: DataFrame,
-    rules: Mapping[str, Callable[[], list[Metric]]],
-) -> list[Metric]:
-    out: list[Metric] = []
-    for build in rules.values():
-        out.extend(build())
-    return out

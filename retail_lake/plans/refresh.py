@@ -8,6 +8,7 @@ results are kept as a quality table; gold models run only when the gate passes.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silv
 from retail_lake.settings import DEFAULT_AS_OF
 from retail_lake.sources.zones import read_table, scan_raw, write_table
 
+log = logging.getLogger(__name__)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("stage", T.StringType()),
@@ -61,7 +64,8 @@ def run_all_silver(
         try:
             run = run_silver(spark, raw_dir, spec, f"{silver_base}/{SILVER_TABLE_NAMES[name]}", as_of)
             return ("silver", name, run.raw_count, run.silver_count, "success")
-        except Exception:
+        except Exception:  # a failing table must not stop the others
+            log.exception("silver table %s failed", name)
             return ("silver", name, None, None, "failed")
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

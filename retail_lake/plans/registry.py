@@ -7,7 +7,7 @@ the run's as_of lets a rerun after a stop skip models already written for that a
 from __future__ import annotations
 
 import datetime as dt
-import traceback
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from retail_lake.functions.columns import to_utc
 from retail_lake.plans import gold
 from retail_lake.settings import DEFAULT_AS_OF
-from retail_lake.sources.zones import read_optional, read_table, write_gold, write_table
+from retail_lake.sources.zones import read_optional, write_gold, write_table
 
 Builder = Callable[..., DataFrame]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,6 @@ class GoldModel:
     grain: str
     inputs: tuple[str, ...]
     builder: Builder
-    description: str = ""
     partition_by: tuple[str, ...] = ("report_date",)
     extras: tuple[str, ...] = field(default_factory=tuple)
 
@@ -63,21 +63,18 @@ for _model in (
         "order_line_item",
         ("ecommerce_orders", "ecommerce_payments"),
         gold.fact_orders,
-        "Order line facts with payment status",
     ),
     GoldModel(
         "fact_sessions",
         "session",
         ("analytics_sessions", "analytics_events"),
         gold.fact_sessions,
-        "Session facts with channel attribution",
     ),
     GoldModel(
         "dim_customers",
         "customer",
         ("ecommerce_customers", "crm_contacts"),
         gold.dim_customers,
-        "Customer dimension across shop and CRM",
         partition_by=(),
     ),
     GoldModel(
@@ -85,7 +82,6 @@ for _model in (
         "product_sku",
         ("ecommerce_products", "pim_catalog"),
         gold.dim_products,
-        "Product master with category hierarchy",
         partition_by=(),
     ),
     GoldModel(
@@ -93,14 +89,12 @@ for _model in (
         "date_channel",
         ("ecommerce_orders",),
         gold.agg_daily_revenue,
-        "Daily revenue by channel and source",
     ),
     GoldModel(
         "agg_campaign_performance",
         "date_campaign",
         ("analytics_sessions", "ecommerce_orders"),
         gold.agg_campaign_performance,
-        "Campaign ROAS and conversion metrics",
         extras=("ad_spend",),
     ),
 ):
@@ -172,17 +166,13 @@ def build_model(
     return ModelRun(model.name, model.grain, rows, used, "success")
 
 
-def read_model(spark: SparkSession, gold_path: str, like: DataFrame) -> DataFrame:
-    return read_table(spark, gold_path, like.schema)
-
-
 def _completed(spark: SparkSession, run_log: str, as_of: dt.datetime) -> dict[str, tuple]:
-    log = read_optional(spark, run_log)
-    if log is None:
+    logged = read_optional(spark, run_log)
+    if logged is None:
         return {}
     day = to_utc(as_of)
     rows = (
-        log.where((F.col("as_of") == F.lit(day)) & (F.col("status") == "success"))
+        logged.where((F.col("as_of") == F.lit(day)) & (F.col("status") == "success"))
         .select("model", "grain", "row_count", "sources_used")
         .collect()
     )
@@ -199,8 +189,8 @@ def build_all_models(
 ) -> list[ModelRun]:
     """Build every registered model in order; failures are reported and the rest continue.
 
-    With a run log, each finished model appends its row (stamped with as_of) right after its
-    table is written, and models already logged as successful for this as_of are not rebuilt.
+    With a run log, each model appends its row (stamped with as_of) right after its table is written
+    or its build has failed. Models logged as successful for this as_of are not rebuilt, failed ones are.
     """
     done = _completed(spark, run_log, as_of) if run_log else {}
     runs: list[ModelRun] = []
@@ -212,11 +202,11 @@ def build_all_models(
         try:
             run = build_model(spark, name, silver_base, f"{gold_base.rstrip('/')}/{name}")
         except Exception as exc:  # a failing model must not stop the others
-            message = f"{type(exc).__name__}: {exc}".strip()
+            log.exception("gold model %s failed", name)
             grain = MODEL_REGISTRY[name].grain if name in MODEL_REGISTRY else None
-            run = ModelRun(name, grain, None, [], "failed", message or traceback.format_exc())
+            run = ModelRun(name, grain, None, [], "failed", f"{type(exc).__name__}: {exc}")
         runs.append(run)
-        if run_log and run.status == "success":
+        if run_log:
             append_run_log(spark, run_log, run, as_of)
     return runs
 

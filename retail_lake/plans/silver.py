@@ -19,7 +19,7 @@ from retail_lake.functions.columns import strip_spaces
 from retail_lake.operators.clean import cast_types, drop_null_rows, stamp_processing, trim_strings
 from retail_lake.operators.dedup import dedup_exact, dedup_latest
 from retail_lake.settings import DEFAULT_AS_OF
-from retail_lake.sources.zones import read_table, scan_raw, write_silver, write_table
+from retail_lake.sources.zones import current_snapshot, observed_rows, read_table, scan_raw, write_silver, write_table
 
 SourceHook = Callable[[DataFrame], DataFrame]
 
@@ -161,17 +161,18 @@ def run_silver(
     observations = (Observation(f"{spec.name}-raw"), Observation(f"{spec.name}-kept"))
     silver = to_silver(raw, spec, as_of, hook, observations)
     written = write_silver(silver, silver_path)
-    return SilverRun(
-        spec.source,
-        int(observations[0].get["rows"]),
-        int(observations[1].get["rows"]),
-        written,
-    )
+    raw_count, kept = map(observed_rows, observations)
+    # Where a step gave no rows, Spark may have dropped the counts before it: count what led there.
+    if raw_count is None:
+        raw_count = raw.count()
+    if kept is None:
+        kept = drop_null_rows(raw).count()
+    return SilverRun(spec.source, raw_count, kept, written)
 
 
 def read_silver(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a silver table back in the column order and types of the plan that wrote it."""
-    return read_table(spark, path, like.schema)
+    return read_table(spark, current_snapshot(spark, path), like.schema)
 
 
 def runs_frame(spark: SparkSession, runs: list[SilverRun]) -> DataFrame:

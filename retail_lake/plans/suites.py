@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retail_lake.operators import quality as q
 from retail_lake.settings import DEFAULT_AS_OF, GOLD_METRIC_COLUMNS, RAW_KEYS
@@ -153,10 +152,3 @@ def gold_suite(
     if "check_customer_count" in rules:
         frames.append(q.customer_count(spark, revenue, silver_orders))
     return q.stack(spark, frames)
-
-
-def gate(spark: SparkSession, results: DataFrame) -> tuple[DataFrame, bool]:
-    """Add the gate row and return whether the next write may proceed (one tiny collect)."""
-    with_gate = q.gate_row(spark, results).cache()
-    verdict = with_gate.where(F.col("check") == "gate").select("status").first()
-    return with_gate, verdict is not None and verdict["status"] == "pass"

@@ -7,8 +7,10 @@ written with one Spark action and never counted in a second pass.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,6 @@ def ingestion_range(start: dt.date | None, end: dt.date | None) -> Column:
         cond = cond & (F.col("_ingestion_date") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("_ingestion_date") <= F.lit(end))
-    if start is None and end is None:
-        return cond
     return cond
 
 
@@ -57,7 +57,7 @@ def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     a corrupt or unreadable table is an error, never an absent input."""
     if not path_exists(spark, path):
         return None
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).load(current_snapshot(spark, path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -102,15 +102,24 @@ def write_table(
     # Said outright either way: a session set to dynamic would else keep partitions that df lacks.
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.save(path)
-    rows = observed_rows(obs)
+    rows = observed_rows(obs) or 0
     if rows == 0 and partition_by and mode == "overwrite" and not dynamic:
         df.limit(0).coalesce(1).write.format(fmt).mode("overwrite").save(path)
     return rows
 
 
-def observed_rows(obs: Observation) -> int:
-    """Rows seen by an observation; a plan the optimizer proved empty reports no metrics."""
-    return int(obs.get.get("rows", 0))
+def observed_rows(obs: Observation) -> int | None:
+    """Rows seen by an observation, or None where Spark cut it out of the plan.
+
+    Spark does that above and below a step that it knows to give no rows, before or while it runs.
+    The observation then holds a row without a schema, which can't be turned into values.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() == "java.lang.AssertionError":
+            return None
+        raise
 
 
 def write_raw(df: DataFrame, path: str, *, replace_days: bool = True) -> int:
@@ -125,14 +134,36 @@ def write_raw(df: DataFrame, path: str, *, replace_days: bool = True) -> int:
     return write_table(df, path, zone.partition_by, mode="append", rebalance=True)
 
 
+_READY = ".ready"
+
+
 def write_silver(df: DataFrame, path: str) -> int:
     """Replace a silver table, partitioned by _processing_date.
 
+    Each write makes a folder of its own under path. An empty file beside it, made last, says that
+    it is whole; readers take the newest such folder (see current_snapshot). So they see the old
+    table until the new one is complete, also when a write fails midway, and a table can be built
+    from itself. Older folders are left to the storage's lifecycle rules.
+
     A silver snapshot has a single processing date, so the rows keep the partitioning of the
     deduplication shuffle instead of being hash-repartitioned onto one task.
     """
     zone = ZONES["silver"]
-    return write_table(df, path, zone.partition_by, mode="overwrite", fmt=zone.format)
+    snapshot = f"{path.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows = write_table(df, snapshot, zone.partition_by, mode="errorifexists", fmt=zone.format)
+    if not rows:
+        write_table(df.limit(0), snapshot, fmt=zone.format)
+    fs, marker = hadoop_fs(df.sparkSession, snapshot + _READY)
+    fs.create(marker, False).close()
+    return rows
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str:
+    """Folder of the newest whole snapshot of a table; the path itself if it isn't kept in snapshots."""
+    fs, hpath = hadoop_fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    ready = max((n for n in names if n.endswith(_READY)), default=None)
+    return f"{path.rstrip('/')}/{ready.removesuffix(_READY)}" if ready else path
 
 
 def write_gold(df: DataFrame, path: str, partition_by: tuple[str, ...] | None = None) -> int:
