@@ -18,11 +18,15 @@ from retail_lake.operators.union import union_sources
 from retail_lake.operators.retention import apply_retention
 from retail_lake.plans import gold, reports, suites
 from retail_lake.plans.registry import MODEL_REGISTRY, STANDARD_MODELS, build_all_models, build_model, runs_frame as model_runs_frame
+from retail_lake.plans.silver import clean as clean_rows
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
 from retail_lake.session import checkpoint_dir, lake_root
 from retail_lake.settings import DEFAULT_AS_OF, RAW_TABLES
 from retail_lake.functions.columns import to_utc
-from retail_lake.sources import api
+from retail_lake.operators.clean import stamp_ingestion
+from retail_lake.plans.feeds import analytics_reconciliation as reconcile_analytics
+from retail_lake.plans.feeds import read_feeds, write_feeds
+from retail_lake.sources import api, feeds
 from retail_lake.sources.zones import Stage, read_table, scan_raw, scan_raw_range, write_gold, write_raw, write_table
 
 
@@ -221,6 +225,12 @@ def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write_and_read_gold(spark, raw_dir, "dim_customers", frame, ())
 
 
+def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer dimension with history: one row per period in which nothing known changed."""
+    frame = gold.customer_history(clean_rows(scan_raw(spark, raw_dir, "shop_customers")))
+    return _write_and_read_gold(spark, raw_dir, "customer_history", frame, ())
+
+
 def dim_products_frame(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold.dim_products(_silver(spark, raw_dir, "silver_products"), _silver(spark, raw_dir, "silver_catalog"))
 
@@ -516,6 +526,34 @@ def land_commerce_feed(spark: SparkSession, raw_dir: str, as_of: dt.datetime = D
     return read_table(spark, path, orders.schema).where(F.col("_ingestion_date") == F.lit(to_utc(as_of).date()))
 
 
+def extract_analytics_report(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stored pages of all analytics feeds landed as one raw table of typed records, every report kept."""
+    records = feeds.feed_records(scan_raw(spark, raw_dir, "analytics_pages"))
+    records = stamp_ingestion(records, as_of, F.col("request_url"))
+    path = _zone(spark, raw_dir, "raw", "analytics_records")
+    write_raw(records, path)
+    return read_table(spark, path, records.schema).where(F.col("_ingestion_date") == F.lit(to_utc(as_of).date()))
+
+
+def silver_analytics_feeds(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The latest record of each analytics feed; one silver table per platform and endpoint, read back together."""
+    pages = scan_raw(spark, raw_dir, "analytics_pages")
+    base = f"{lake_root(spark, raw_dir)}/silver"
+    with Stage(spark, checkpoint_dir(spark)) as stage:
+        written = write_feeds(pages, base, _zone(spark, raw_dir, "rejects", "analytics_pages"), as_of, stage)
+    return read_feeds(pages, base, list(written))
+
+
+def analytics_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reported daily sessions, conversions and revenue against the lake's session facts; written to gold."""
+    frame = reconcile_analytics(
+        scan_raw(spark, raw_dir, "analytics_pages"),
+        _silver(spark, raw_dir, "silver_sessions"),
+        _silver(spark, raw_dir, "silver_events"),
+    )
+    return _write_and_read_gold(spark, raw_dir, "analytics_reconciliation", frame)
+
+
 # ------------------------------------------------------------------ per-source rules and user models
 
 

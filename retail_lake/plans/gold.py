@@ -6,7 +6,7 @@ is done by the registry (plans.registry). Money sums stay decimal; ratios are do
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,6 +270,33 @@ def dim_customers(customers: DataFrame, contacts: DataFrame | None) -> DataFrame
     return merged.unionByName(loose_customers).unionByName(loose_contacts)
 
 
+HISTORY_ATTRIBUTES = ("email", "first_name", "last_name", "phone", "country", "accepts_marketing", "tags")
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """What was known of each customer in which period, from all versions of the customer feed.
+
+    A version opens a period if it is the first or differs from the one before it. Versions without
+    a customer or time are left out; of several with one time the latest landing counts, then the
+    greatest attributes. Late or repeated landings therefore change nothing but what they add.
+    """
+    versions = customers.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    order = [F.col(c).desc_nulls_last() for c in ("_ingestion_date", "_raw_filename", *HISTORY_ATTRIBUTES)]
+    versions = keep_first(versions, ["customer_id", "updated_at"], order)
+    in_time = Window.partitionBy("customer_id").orderBy("updated_at")
+    known = F.struct(*HISTORY_ATTRIBUTES)
+    before = F.lag(known).over(in_time)
+    periods = versions.withColumn("_opens", before.isNull() | ~known.eqNullSafe(before)).where("_opens")
+    valid_to = F.lead("updated_at").over(in_time)
+    return periods.select(
+        "customer_id",
+        F.col("updated_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *HISTORY_ATTRIBUTES,
+    )
+
+
 def normalised_sku(col: Column) -> Column:
     key = F.upper(strip_spaces(col))
     return F.when(key != F.lit(""), key)

@@ -150,5 +150,5 @@ class ActiveSources:
 
     database: str = "postgres"
     file_store: str = "sftp"
-    commerce: tuple[str, ...] = ("shopify",)
+    commerce: tuple[str, ...] = ()
     analytics: tuple[str, ...] = field(default_factory=tuple)
