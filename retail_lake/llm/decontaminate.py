@@ -15,24 +15,24 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.llm.common import batches, free_name, row_key, texts_of
+from retail_lake.llm.common import batches, free_name, row_key, stored, texts_of
 
-TABLES, PLACES = 6, 7
+TABLES = 6
+#: Sampled places of a window of each size, and characters from one window of a document to the next.
+WINDOWS = {8: (4, 2), 16: (6, 4), 32: (7, 12)}
 #: Windows that meet by chance are more edits apart than this share of their length.
 MOST_EDITS = 0.36
-#: Items of one pass over the documents; a larger benchmark takes several passes.
-BLOCK = 1_000
-#: Edited copies of items with fewer bytes can't be told from ordinary text: they are only found
-#: as they are, as whole words.
+#: Bytes of the items of one pass over the documents; a larger benchmark takes several passes. An index
+#: takes about 250 times as much memory, and there is one at a time.
+BLOCK_BYTES = 250_000
+#: Items with fewer bytes have no windows to sample; they are found where they stand as whole words.
 LEAST_CHARS = 12
-_SMALLEST = 8  # characters of a window
 _BUFFER = 1_000_000  # characters of the documents that are searched at once
 _FILTER_BITS = 20
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() or c == ord("_") for c in range(256)])
@@ -62,14 +62,8 @@ def most_edits(n: int, similarity: float) -> int:
 
 
 def window_size(n: int) -> int:
-    """Window for an item of n characters: 32 where that is at most two thirds and at least a twelfth.
-
-    Shorter items have windows of a third to two thirds, longer ones of a twelfth to a sixth.
-    """
-    size = _SMALLEST
-    while 3 * size <= n and (size < 32 or 12 * size <= n):
-        size *= 2
-    return size
+    """Window for an item of n characters: two fifths of it at most, so that some lie between its edits."""
+    return max(size for size in WINDOWS if size == min(WINDOWS) or 5 * size <= 2 * n)
 
 
 def _walks(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -79,7 +73,7 @@ def _walks(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     move = random.integers(0, 2, (steps, 256), dtype=np.int32)
     sampled: dict[int, list[int]] = defaultdict(list)
     for table in range(TABLES):
-        for step in random.choice(steps, PLACES, replace=False):
+        for step in random.choice(steps, WINDOWS[size][0], replace=False):
             sampled[int(step)].append(table)
     keys = np.zeros((TABLES, len(starts)), np.uint64)
     at = starts.astype(np.int32)
@@ -114,13 +108,12 @@ class ItemIndex:
         self._begin = np.cumsum([0, *(len(t) for _, t in items)])[:-1]
         self._maps = self._places()
         by_size: dict[int, list[int]] = defaultdict(list)
-        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[bytes, list[int]] = {}
         for number, (_, text) in enumerate(items):
             if len(text) < LEAST_CHARS:
-                self.short[len(text)][text].append(number)
+                self.short.setdefault(text, []).append(number)
             else:
                 by_size[window_size(len(text))].append(number)
-        self.short = {n: dict(own) for n, own in self.short.items()}
         self.sizes = {size: self._tables(size, own) for size, own in by_size.items()}
 
     def _tables(self, size: int, own: list[int]) -> list[tuple[np.ndarray, ...]]:
@@ -142,7 +135,7 @@ class ItemIndex:
         """Places where an item may begin, as (place in the text, number of the item)."""
         found: set[tuple[int, int]] = set()
         for size, tables in self.sizes.items():
-            starts = np.arange(0, len(text) - size + 1, size // 2)
+            starts = np.arange(0, len(text) - size + 1, WINDOWS[size][1])
             if not len(starts):
                 continue
             for row, (keys, number, offsets, some) in zip(_walks(text, starts, size), tables, strict=True):
@@ -155,20 +148,34 @@ class ItemIndex:
                 found.update(zip((hits - offsets[at])[alike].tolist(), number[at][alike].tolist(), strict=True))
         yield from found
 
-    def short_in(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places where a short item stands as whole words, as (place in the text, number of the item)."""
-        if not self.short:
+    def short_in(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Where a short item stands as whole words, edited or not: place, end, number of the item, distance.
+
+        An item with e edits keeps one of e + 1 parts as it was, so only places near such a part are compared.
+        """
+        if not self.short or not len(text):
             return
         inside = np.zeros(len(text) + 1, bool)  # between two characters of a word
         inside[1:-1] = _IN_WORD[text[1:]] & _IN_WORD[text[:-1]]
-        starts = np.flatnonzero(~inside[:-1] & (text != ord(" ")))
-        for size, items in self.short.items():
-            wanted = _keys(np.frombuffer(b"".join(items), np.uint8), np.arange(len(items)) * size, size)
-            at = starts[starts + size <= len(text)]
-            at = at[~inside[at + size]]
-            for place in at[np.isin(_keys(text, at, size), wanted)].tolist():
-                for number in items.get(text[place : place + size].tobytes(), ()):
-                    yield place, number
+        begins = ~inside[:-1] & (text != ord(" ")) & (text != 0)
+        strings: dict[int, np.ndarray] = {}
+        for item, numbers in self.short.items():
+            most = most_edits(len(item), self.similarity)
+            cuts = np.linspace(0, len(item), most + 2).astype(int).tolist()
+            near = []
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                size = end - start
+                if size not in strings:
+                    strings[size] = _keys(text, np.arange(max(0, len(text) - size + 1)), size)
+                same = np.flatnonzero(strings[size] == _keys(np.frombuffer(item, np.uint8), np.array([start]), size))
+                near += [same - start + shift for shift in range(-most, most + 1)]
+            places = np.unique(np.concatenate(near))
+            places = places[(places >= 0) & (places < len(text))]
+            places = places[begins[places]]
+            distance, ends = _whole_words(item, text, places, inside, most)
+            for i in np.flatnonzero(distance <= most).tolist():
+                for number in numbers:
+                    yield int(places[i]), int(ends[i]), number, int(distance[i])
 
     def _places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each character that items have, a bitmap of its places in them, and its row by byte.
@@ -189,10 +196,9 @@ class ItemIndex:
     def _edits(self, text: np.ndarray, starts: np.ndarray, items: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
         """Edit distance of windows of the text and of items, as a share of the length compared.
 
-        At most 56 characters are compared, so that a column of the distance table is one integer
-        (see best_match); many pairs are worked on at once.
+        Windows have at most 56 characters, so a column of the distance table is one integer (see
+        best_match); many pairs are worked on at once.
         """
-        size = min(size, 56)
         maps, row = self._maps
         one, last = np.uint64(1), np.uint64(size - 1)
         shares = [np.zeros(0)]
@@ -216,6 +222,32 @@ class ItemIndex:
         return np.concatenate(shares)
 
 
+def _whole_words(
+    item: bytes, text: np.ndarray, starts: np.ndarray, inside: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Least edit distance between a short item and whole words from each start on, and where they end."""
+    one, last = np.uint64(1), np.uint64(len(item) - 1)
+    table = np.zeros(256, np.uint64)
+    for i, c in enumerate(item):
+        table[c] |= one << np.uint64(i)
+    up, down = np.full(len(starts), 2**64 - 1, np.uint64), np.zeros(len(starts), np.uint64)
+    score = np.full(len(starts), len(item), np.int64)
+    best, ends = np.full(len(starts), most + 1, np.int64), starts.copy()
+    going = np.ones(len(starts), bool)
+    for step in range(len(item) + most):
+        at = np.minimum(starts + step, len(text) - 1)
+        going &= (starts + step < len(text)) & (text[at] != 0)
+        same = table[text[at]]
+        diagonal = (((same & up) + up) ^ up) | same | down
+        right_up, right_down = down | ~(diagonal | up), up & diagonal
+        score += (right_up >> last & one).astype(np.int64) - (right_down >> last & one).astype(np.int64)
+        right_up = right_up << one | one
+        up, down = right_down << one | ~(diagonal | right_up), right_up & diagonal
+        better = going & ~inside[at + 1] & (score < best)
+        best[better], ends[better] = score[better], at[better] + 1
+    return best, ends
+
+
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
     """Least edit distance between the item and any part of the text, and where that part ends.
 
@@ -252,15 +284,14 @@ def _searcher(index: Callable[[], ItemIndex]) -> Callable[[Iterator[pa.RecordBat
             middle = place + len(items.items[number][1]) // 2
             doc = min(max(int(np.searchsorted(starts, middle, "right")) - 1, 0), len(held) - 1)
             places[doc, number].append(place - int(starts[doc]))
-        seen: set[tuple[int, int]] = set()
-        for place, number in items.short_in(text):
+        nearest: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for place, end, number, distance in items.short_in(text):
             doc = int(np.searchsorted(starts, place, "right")) - 1
-            if (doc, number) not in seen:
-                seen.add((doc, number))
-                row, doc_id, own = held[doc]
-                item_id, item = items.items[number]
-                first = own[: place - int(starts[doc])].count(b" ")
-                yield row, doc_id, item_id, 0, first, item.count(b" ") + 1
+            match = distance, place - int(starts[doc]), end - int(starts[doc])
+            nearest[doc, number] = min(match, nearest.get((doc, number), match))
+        for (doc, number), (distance, place, end) in nearest.items():
+            row, doc_id, own = held[doc]
+            yield row, doc_id, items.items[number][0], distance, own[:place].count(b" "), own[place:end].count(b" ") + 1
         for (doc, number), found in places.items():
             row, doc_id, own = held[doc]
             item_id, item = items.items[number]
@@ -301,22 +332,34 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     An item is found if its edit distance to some part of the document is at most 1 - similarity of
     its length, both with single spaces and A-Z in lower case. Returns row (the key of the
     document's id and text), doc_id, item_id, distance, first_word and n_words. Items shorter than 12
-    bytes are found only unedited and as whole words. Items that are null or have no words are left
-    out; repeated items are found each by itself; null texts hold nothing. The benchmark is read in blocks, each searched for in one pass over all documents.
+    bytes are found only as whole words. Items that are null or have no words are left out; repeated
+    items are found each by itself; null texts hold nothing; long texts are searched whole. The
+    benchmark is read in blocks of bounded size, each searched for in one pass over all documents.
     """
     spark = docs.sparkSession
     texts = docs.select(row_key().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    items = (
-        (r.item_id, normal(r.text)) for r in benchmark.select("item_id", "text").toLocalIterator()
-    )
-    items = (i for i in items if i[1])
     found = []
-    while block := list(islice(items, BLOCK)):
+    for block in _blocks(benchmark):
         index = spark.sparkContext.broadcast(ItemIndex(block, similarity))
-        found.append(texts.mapInArrow(_searcher(lambda b=index: b.value), MATCHES_DDL))
+        found.append(stored(texts.mapInArrow(_searcher(lambda b=index: b.value), MATCHES_DDL), "matches"))
+        index.destroy()
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCHES_DDL)
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    held: list[tuple[int, bytes]] = []
+    size = 0
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        if item := normal(row.text):
+            if held and size + len(item) > BLOCK_BYTES:
+                yield held
+                held, size = [], 0
+            held.append((row.item_id, item))
+            size += len(item)
+    if held:
+        yield held
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item. All columns are kept."""
     key = free_name(docs, "row_key")

@@ -221,20 +221,20 @@ def test_short_items_are_whole_words_and_the_limit_itself_is_allowed(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
     items = spark.createDataFrame([(1, "6 X 7 = 42"), (2, item), (3, " ")], "item_id bigint, text string")
     got = {(r.doc_id, r.item_id, r.distance, r.first_word, r.n_words) for r in decontaminate.find_items(docs, items).collect()}
-    assert got == {(0, 1, 0, 1, 5), (6, 2, 20, 0, 1)}
+    # One edit is allowed in the short item, also where it leaves a whole word out or joins it to a letter.
+    assert got == {(0, 1, 0, 1, 5), (1, 1, 1, 0, 5), (2, 1, 1, 0, 5), (5, 1, 2, 0, 5), (6, 2, 20, 0, 1)}
 
 
 def test_windows_with_shifted_characters_are_few_edits_apart():
     rng = random.Random(9)
     text = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)).encode()
-    for size in (8, 32, 64, 128):
+    for size in (*decontaminate.WINDOWS, 56):
         item = text(400)
         own = [item[:size], b"x" + item[: size - 1], item[1 : size + 1], text(size)]
         index = decontaminate.ItemIndex([(0, item)], 0.8)
         whole, zeros = np.frombuffer(b"".join(own), np.uint8), np.zeros(4, np.int64)
         got = index._edits(whole, np.arange(4) * size, zeros, zeros, size)
-        length = min(size, 56)
-        assert got[0] == 0 and got[1] <= 2 / length and got[2] == 1 / length and got[3] > decontaminate.MOST_EDITS
+        assert got[0] == 0 and got[1] <= 2 / size and got[2] == 1 / size and got[3] > decontaminate.MOST_EDITS
 
 
 def test_copied_credentials_are_examples_and_own_ones_live(spark):
@@ -280,3 +280,34 @@ def test_long_texts_of_secret_beginnings_are_searched_quickly(spark, part):
     began = time.monotonic()
     credentials.find_secrets(docs).count()
     assert time.monotonic() - began < 30
+
+
+def _edited(text: str, edits: int, rng: random.Random) -> str:
+    letters = list(text)
+    for at in sorted(rng.sample(range(len(letters)), edits), reverse=True):
+        letters[at : at + 1] = rng.choice([[], [rng.choice("abcde")], [rng.choice("abcde"), letters[at]]])
+    return "".join(letters)
+
+
+def test_edited_items_are_found_whatever_their_length_and_block(spark, monkeypatch):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(2_000)]
+    items = [" ".join(rng.choices(words, k=rng.choice([5, 9, 20, 60, 150]))) for _ in range(150)]
+    copies = [_edited(t, decontaminate.most_edits(len(t), 0.8), rng) for t in items]
+    docs = [(i, f"{' '.join(rng.choices(words, k=40))} {c} {' '.join(rng.choices(words, k=40))}") for i, c in enumerate(copies)]
+    # Edits beside spaces can cost more than one once spaces are single, so true copies are counted first.
+    true = {i for i, t in docs if decontaminate.best_match(items[i].encode(), decontaminate.normal(t))[0] <= decontaminate.most_edits(len(items[i]), 0.8)}
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, benchmark).collect()}
+    assert len(true) > 100 and sum((i, i) in found for i in true) >= 0.9 * len(true)
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 20_000)
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, benchmark).collect()} == found
+
+
+def test_short_items_are_found_as_words_also_when_edited(spark):
+    texts = ["In PARID, ok", "comparison", "pari", "see paris", "the bat\nsat", "the cat", "sat on", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, "the cat sat"), (3, "ok"), (4, " ")], "item_id bigint, text string")
+    found = sorted(tuple(r)[1:] for r in decontaminate.find_items(docs, items).collect())
+    assert found == [(0, 1, 1, 1, 1), (0, 3, 0, 2, 1), (2, 1, 1, 0, 1), (3, 1, 0, 1, 1), (4, 2, 1, 0, 3)]
