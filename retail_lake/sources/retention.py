@@ -1,20 +1,22 @@
 """Retention of partitioned raw tables: which landing-day partitions expired, and the kept view.
 
-The library never removes folders it did not create in the same run, so expired partitions are
-listed (for the storage's own lifecycle rules or an operator to remove) and readers get the kept
-view: a partition filter on _ingestion_date, under which expired folders are not even listed.
-Kept data is never rewritten.
+The library never removes folders it did not create in the same run. Of tables in general, expired
+partitions are listed (for the storage's own lifecycle rules or an operator to remove) and readers
+get the kept view: a partition filter on _ingestion_date, under which expired folders are not even
+listed. A LandedTable, whose folder a run made itself, can also delete them. Kept data is never
+rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators.retention import retention_cutoff
-from retail_lake.sources.zones import hadoop_fs
+from retail_lake.sources.zones import hadoop_fs, write_raw
 
 DAY_PARTITION = "_ingestion_date"
 
@@ -52,3 +54,23 @@ def retained(spark: SparkSession, path: str, as_of: dt.datetime, days: int) -> D
     if cutoff is None:
         return df
     return df.where(F.col(DAY_PARTITION) >= F.lit(cutoff))
+
+
+class LandedTable:
+    """A raw table in a new folder under root, landed day by day and trimmed within one run."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+    def land(self, df: DataFrame) -> int:
+        """Write rows, replacing the landing days and sources among them."""
+        return write_raw(df, self.path)
+
+    def delete_expired(self, as_of: dt.datetime, days: int) -> int:
+        """Delete the partitions of landing days before the cutoff, whole; returns how many days went."""
+        expired = expired_partitions(self.spark, self.path, as_of, days)
+        for folder in expired:
+            fs, hpath = hadoop_fs(self.spark, folder)
+            fs.delete(hpath, True)
+        return len(expired)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from retail_lake.plans import registry
 from retail_lake.plans.registry import GoldModel, build_all_models
 from retail_lake.plans.silver import SILVER_SPECS, run_silver
 from retail_lake.settings import RAW_TABLES
+from retail_lake.sources.retention import LandedTable
 from retail_lake.sources.zones import current_snapshot, read_optional, scan_raw, write_silver
 
 AS_OF = dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc)
@@ -100,3 +102,16 @@ def test_rows_without_a_key_are_dealt_over_all_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < 20_000 / 4
+
+
+def test_expired_days_are_deleted_whole(spark, scratch):
+    days = [dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 7, 1), None]
+    landed = spark.createDataFrame([(i, d, "s") for i, d in enumerate(days)], "id int, _ingestion_date date, _source_system string")
+    table = LandedTable(spark, scratch, "events")
+    table.land(landed)
+    files = {str(p): p.stat().st_mtime_ns for p in Path(table.path).rglob("*.parquet")}
+    assert table.delete_expired(AS_OF, -1) == 0
+    assert [table.delete_expired(AS_OF, 90) for _ in range(2)] == [1, 0]
+    left = {str(p): p.stat().st_mtime_ns for p in Path(table.path).rglob("*.parquet")}
+    assert left == {p: t for p, t in files.items() if "2026-04-01" not in p} and len(left) == 3
+    assert sorted(r["id"] for r in spark.read.parquet(table.path).collect()) == [1, 2, 3]
