@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from tokenizers import Tokenizer
 
 #: Words of a generation of the memory (see WordMemory). Each Python worker holds two at most.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 #: Characters of a text that are cut into words at once.
 PIECE = 1_000_000
 
@@ -89,11 +89,14 @@ class WordTokenizer:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letters(self, word: str) -> bytes:
-        word = word.strip(" ").lower() if self._folds else word
-        return array("I", [t.id for t in self._model.tokenize(word.translate(self._marks))]).tobytes()
+        if self._folds:
+            word = word.strip(" ").lower()
+        word = word.replace(" ", self._marks[32]) if word.isascii() else word.translate(self._marks)
+        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        return self._letters(word) if self._direct and _LETTERS.fullmatch(word) else self._whole(word)
+        letters = word.isascii() and word.lstrip(" ").isalpha() or _LETTERS.fullmatch(word)
+        return self._letters(word) if self._direct and letters else self._whole(word)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
