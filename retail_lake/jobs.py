@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retail_lake.operators import approx, clean, dedup, profile, quality
 from retail_lake.operators.union import union_sources
 from retail_lake.operators.retention import apply_retention
-from retail_lake.plans import gold, reports, suites
+from retail_lake.plans import gold, journeys, reports, sales, suites
 from retail_lake.plans.registry import MODEL_REGISTRY, STANDARD_MODELS, build_all_models, build_model, runs_frame as model_runs_frame
 from retail_lake.plans.silver import clean as clean_rows
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
@@ -618,3 +618,39 @@ def conversion_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Active customers, orders and revenue by first-order month and order month."""
     return reports.customer_cohorts(_silver(spark, raw_dir, "silver_orders"))
+
+
+# ------------------------------------------------------------------ sales and tracking reports
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of SKUs that share orders, and how much more often than by chance."""
+    return sales.products_bought_together(_silver(spark, raw_dir, "silver_orders"))
+
+
+def price_realisation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What products sold for against the list price in force when ordered; written to gold."""
+    products = clean_rows(scan_raw(spark, raw_dir, "shop_products"))
+    frame = sales.price_realisation(_silver(spark, raw_dir, "silver_orders"), products)
+    return _write_and_read_gold(spark, raw_dir, "price_realisation", frame)
+
+
+def revenue_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """When and by how much each date's revenue changed as orders landed; written to gold."""
+    frame = sales.revenue_restatements(clean_rows(scan_raw(spark, raw_dir, "shop_orders")))
+    return _write_and_read_gold(spark, raw_dir, "revenue_restatements", frame)
+
+
+def purchase_tracking_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders that web tracking missed, counted twice or valued wrongly, and purchases without an order."""
+    return journeys.purchase_tracking_audit(
+        _silver(spark, raw_dir, "silver_orders"), _silver(spark, raw_dir, "silver_events")
+    )
+
+
+def channel_contribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue credited to channels by what would be lost without each; written to gold."""
+    frame = journeys.channel_contribution(
+        _silver(spark, raw_dir, "silver_sessions"), _silver(spark, raw_dir, "silver_orders")
+    )
+    return _write_and_read_gold(spark, raw_dir, "channel_contribution", frame, ())

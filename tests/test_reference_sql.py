@@ -33,7 +33,11 @@ BUILT_ON_TIED_SURVIVORS = {
     "dim_customers",
     "fact_orders",
     "payment_reconciliation",
+    "price_realisation",
     "product_sales_daily",
+    "products_bought_together",
+    "purchase_tracking_audit",
+    "revenue_restatements",
 }
 
 
