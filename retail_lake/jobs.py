@@ -17,6 +17,7 @@ from retail_lake.operators import approx, clean, dedup, profile, quality
 from retail_lake.operators.union import union_sources
 from retail_lake.operators.retention import apply_retention
 from retail_lake.plans import gold, journeys, reports, sales, suites
+from retail_lake.plans.propensity import repeat_purchase_scores as score_customers
 from retail_lake.plans.registry import MODEL_REGISTRY, STANDARD_MODELS, build_all_models, build_model, runs_frame as model_runs_frame
 from retail_lake.plans.silver import clean as clean_rows
 from retail_lake.plans.silver import SILVER_SPECS, SILVER_TABLE_NAMES, read_silver, run_silver, runs_frame, to_silver
@@ -654,3 +655,17 @@ def channel_contribution(spark: SparkSession, raw_dir: str) -> DataFrame:
         _silver(spark, raw_dir, "silver_sessions"), _silver(spark, raw_dir, "silver_orders")
     )
     return _write_and_read_gold(spark, raw_dir, "channel_contribution", frame, ())
+
+
+def repeat_purchase_scores(
+    spark: SparkSession, raw_dir: str, cutoff: dt.datetime = dt.datetime(2026, 6, 1)
+) -> DataFrame:
+    """How likely each customer is to order within 30 days of the cutoff. The model's quality on outcomes
+    that it did not learn from goes to the run log."""
+    scores, quality = score_customers(
+        _silver(spark, raw_dir, "silver_orders"), _silver(spark, raw_dir, "silver_sessions"), cutoff
+    )
+    schema = "cutoff timestamp, traits array<string>, by_frequency double, by_all_traits double"
+    rows = [(to_utc(cutoff), quality.traits, quality.by_frequency, quality.by_all_traits)] if quality else []
+    write_table(spark.createDataFrame(rows, schema).coalesce(1), _zone(spark, raw_dir, "runlog", "repeat_purchase_quality"))
+    return scores
