@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from retail_lake.operators import clean, dedup
 from retail_lake.operators.asof import carry_forward
 from retail_lake.operators.graph import connected_components
+from retail_lake.operators.profile import profile_table
 from retail_lake.operators.retention import apply_retention
 from retail_lake.operators.union import union_sources
 
@@ -188,3 +189,19 @@ def test_carry_forward_equals_plain_window_with_a_hot_key(spark):
             last[key] = m
         expected[t] = last.get(key) if key is not None else None
     assert got == expected
+
+
+def test_profile_counts_values_of_every_type(spark):
+    schema = "n bigint, s string, f double, day date, list array<int>, tags map<string, int>, empty string"
+    rows = [
+        (1, "a", 0.0, D1, [1], {"k": 1}, None),
+        (1, "A", -0.0, D2, [1, None], {"k": 1}, None),
+        (2, "a ", float("nan"), D1, [], {"k": 2}, None),
+        (None, "", float("nan"), None, None, None, None),
+    ]
+    expected = {"n": (1, 2), "s": (0, 4), "f": (0, 2), "day": (1, 2), "list": (1, 3), "tags": (1, 2), "empty": (4, 0)}
+    table = spark.createDataFrame(rows, schema)
+    got = profile_table(table).collect()
+    assert [(r.column, r.data_type) for r in got] == table.dtypes
+    assert {r.column: (r.nulls, r.distinct_values) for r in got} == expected and {r.rows for r in got} == {4}
+    assert [tuple(r)[2:] for r in profile_table(table.limit(0)).collect()] == [(0, 0, 0)] * 7

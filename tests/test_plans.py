@@ -7,7 +7,7 @@ import datetime as dt
 import re
 
 from retail_lake import jobs
-from retail_lake.operators import dedup
+from retail_lake.operators import dedup, profile
 from retail_lake.sources.zones import scan_raw, scan_raw_range
 
 
@@ -41,6 +41,13 @@ def test_keep_newest_limits_rows_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in before_shuffle, plan
 
 
+def test_profile_groups_by_narrow_rows_in_wide_tables(spark):
+    wide = spark.range(3).selectExpr("id", *[f"cast(id + {i} as string) as c{i}" for i in range(20)])
+    plan = plan_text(profile.profile_table(wide))
+    keys = [k.count("#") for k in re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)]
+    assert max(keys) == 3, plan  # the column's number, one field for long values and one for strings
+
+
 def test_revenue_for_touched_days_prunes_the_order_scan(spark, scratch):
     from decimal import Decimal
 
