@@ -13,6 +13,7 @@ from retail_lake.session import checkpoint_dir
 
 # White space of the corpus operators: the space and the control characters from tab to return.
 SPACES = "\\x20\\x09-\\x0D"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,15 +26,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     What follows starts from files instead of repeating the work above, also after an executor
-    is lost.
+    is lost. With drop_shuffles, Spark deletes the shuffle files of the write as soon as it ends,
+    not when the driver next collects garbage.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(_CLEANUP)
+    try:
+        spark.conf.set(_CLEANUP, str(drop_shuffles or before == "true").lower())
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:

@@ -163,10 +163,15 @@ def _decide(length: int):
     return groups
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with the key of their row. All joins start from these columns, so that Spark shuffles the texts once."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("row"), "text")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Spans (row, start, end in bytes) that cover all bytes to remove; they may overlap."""
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).cast("bigint").alias("doc_id"), row_key().alias("row"), "text")
-    found = stored(texts.mapInArrow(_find_runs(length), _RUNS), "runs")
+    texts, age = _keyed(docs), F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id")
+    found = stored(texts.select(age, "row", "text").mapInArrow(_find_runs(length), _RUNS), "runs")
     place = F.struct("doc_id", "row", "start")
     equal = Window.partitionBy("anchor", "content").orderBy("doc_id", "row", "start")
     every = Window.partitionBy("anchor")
@@ -176,13 +181,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         .withColumn("varied", F.min("content").over(every) != F.max("content").over(every))
         .where(F.col("again") | F.col("varied")),
         "compared",
+        drop_shuffles=True,
     )
     undecided = (
         compared.where(~F.col("again"))
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "end", "anchor_at", "anchor")).alias("runs"))
     )
-    strings = texts.join(undecided, "row").mapInArrow(
+    strings = texts.join(undecided, "row").select(age, "row", "text", "runs").mapInArrow(
         _cut_out, "doc_id bigint, row bigint, start bigint, anchor_at bigint, anchor bigint, bytes binary"
     )
     partly = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_decide(length), _SPANS)
@@ -222,7 +228,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("row"), "text")
-    return own.join(spans, "row", "left").mapInArrow(
+    return _keyed(docs).join(spans, "row", "left").mapInArrow(
         _removed, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )

@@ -97,6 +97,19 @@ def test_repeated_bytes_equal_a_scan_of_all_windows(docs, rows):
     assert {r.doc_id: (r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_repeats_shuffle_texts_once(spark, docs):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # small tables would be joined without a shuffle
+    try:
+        kept = repeats.remove_repeats(docs)
+        kept.collect()
+    finally:
+        spark.conf.set(name, before)
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan, plan
+
+
 def test_token_shards_round_trip_and_lookup(spark, docs, rows, scratch):
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     token_shards.write_token_shards(docs, f"{scratch}/ids", path, end_id=0)
