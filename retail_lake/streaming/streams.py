stream_land_events: land events and unfit records in one query

Symptom: Dropped event files were read and parsed twice, and records whose first field fits but a later one does not were in neither table.
Evidence: Two queries ran over the same files, four JSON scans each at 1.85 million events; the second parsed only the first field, so it missed unfit later ones. Rows read: 7,416,052.
Fix: One query writes both tables. The write of a batch counts its unfit records, and only a batch that has some is read again. Each batch has _batch partitions of its own, which a retry replaces. Tables begun by Spark's file sink are refused, as their log would hide new files; they need a new folder and checkpoint.
Effect: at 1 GB of input CPU 669 -> 629 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 17.78 -> 9.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2416 -> 2531 s, shuffle 10.43 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 107.05 -> 57.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 670 -> 562 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 9.57 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from retail_lake.plans import gold
 from retail_lake.plans.upsert import KEY, add_versions, read_current, read_versions
 from retail_lake.settings import ZONES
 from retail_lake.sources.files import CORRUPT
-from retail_lake.sources.zones import read_optional, write_table
+from retail_lake.sources.zones import observed_rows, path_exists, read_optional, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -84,6 +84,8 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------------ landing
 
+_BATCH = "_batch"
+_UNFIT_FILE = "_unfit_file"
 
 def land_events_stream(
     spark: SparkSession,
@@ -94,29 +96,36 @@ def land_events_stream(
     checkpoint: str,
     trigger: Trigger = Trigger(),
     wait: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Land JSON-lines event files into the raw table (partitioned by _ingestion_date and
-    _source_system, Spark's exactly-once file sink) and records that do not fit the schema into
-    a quarantine table. Two queries over the same files, each with its own checkpoint."""
-    stream = read_drop(spark, drop_dir, schema, "json", trigger.files_per_batch, corrupt=True)
-    good = stream.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
-    bad = stream.where(F.col(CORRUPT).isNotNull()).select(
-        F.col(schema.fields[0].name).alias(f"parsed_{schema.fields[0].name}"),
-        F.col(CORRUPT).alias("record"),
-        F.input_file_name().alias("_raw_filename"),
-    )
-    landed = trigger.apply(
-        good.writeStream.format("parquet")
-        .partitionBy(*ZONES["raw"].partition_by)
-        .option("checkpointLocation", f"{checkpoint}/landed")
-        .option("path", raw_path)
-    ).start()
-    quarantined = trigger.apply(
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine_path)
-    ).start()
-    return _run(landed, wait), _run(quarantined, wait)
+    _source_system) and records that do not fit the schema into a quarantine table.
+
+    The write of a batch's events also counts its unfit records, so a batch is read a second time
+    only if it has some. Both tables keep each batch in _batch partitions of its own, which a
+    retried batch replaces.
+    """
+    for path in (raw_path, quarantine_path):
+        if path_exists(spark, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} was written by Spark's file sink, whose log hides other files: land into a new folder")
+    unfit = F.col(CORRUPT).isNotNull()
+    records = read_drop(spark, drop_dir, schema, "json", trigger.files_per_batch, corrupt=True)
+    # Named here, where the file is read; null for all other records, so that they stay narrow.
+    records = records.withColumn(_UNFIT_FILE, F.when(unfit, F.input_file_name()))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counted = Observation()
+        events = batch.observe(counted, F.count(CORRUPT).alias("rows")).where(~unfit).select(*schema.fieldNames())
+        write_table(events.withColumn(_BATCH, F.lit(batch_id)), raw_path, (*ZONES["raw"].partition_by, _BATCH), dynamic=True)
+        bad = batch.where(unfit).select(
+            F.col(schema.fields[0].name).alias(f"parsed_{schema.fields[0].name}"),
+            F.col(CORRUPT).alias("record"),
+            F.col(_UNFIT_FILE).alias("_raw_filename"),
+        )
+        # Without unfit records an empty file is written, which keeps the quarantine table readable.
+        write_table(bad.limit(0) if observed_rows(counted) == 0 else bad, f"{quarantine_path}/{_BATCH}={batch_id}")
+
+    query = trigger.apply(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)).start()
+    return _run(query, wait)
 
 
 # ------------------------------------------------------------------ silver events

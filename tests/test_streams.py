@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from retail_lake.streaming import streams
@@ -37,18 +38,62 @@ def drop_day(spark, folder, day, rows, stamp):
         os.utime(os.path.join(target, name), (stamp, stamp))
 
 
+def drop_lines(folder, day, lines):
+    os.makedirs(f"{folder}/{day}")
+    with open(f"{folder}/{day}/part-0.json", "w", encoding="utf-8") as out:
+        out.write("".join(f"{line}\n" for line in lines))
+
+
+def land_events(spark, scratch):
+    return streams.land_events_stream(spark, f"{scratch}/drop", SCHEMA, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/ck")
+
+
 def test_land_events_stream_quarantines_unfit_lines(spark, scratch):
-    day = f"{scratch}/drop/2026-01-01"
-    os.makedirs(day)
-    # Made-up event lines for the test; the second is cut off, the third has a text id.
-    with open(f"{day}/part-0.json", "w", encoding="utf-8") as out:
-        out.write('{"event_id": 1, "session_id": "s", "event_type": "page_view", "_ingestion_date": "2026-01-01", "_source_system": "web"}\n')
-        out.write('{"event_id": 2, "session_id": \n')
-        out.write('{"event_id": "three", "_ingestion_date": "2026-01-01", "_source_system": "web"}\n')
-    streams.land_events_stream(spark, f"{scratch}/drop", SCHEMA, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/ck")
+    # Made-up event lines for the test; the second is cut off, the third has a text id, the fourth a text as revenue.
+    lines = [
+        '{"event_id": 1, "session_id": "s", "event_type": "page_view", "_ingestion_date": "2026-01-01", "_source_system": "web"}',
+        '{"event_id": 2, "session_id": ',
+        '{"event_id": "three", "_ingestion_date": "2026-01-01", "_source_system": "web"}',
+        '{"event_id": 4, "revenue": "much", "_ingestion_date": "2026-01-01", "_source_system": "web"}',
+    ]
+    drop_lines(f"{scratch}/drop", "2026-01-01", lines)
+    land_events(spark, scratch)
     landed = spark.read.parquet(f"{scratch}/raw").collect()
     assert [r.event_id for r in landed] == [1] and landed[0]._source_system == "web"
-    assert spark.read.parquet(f"{scratch}/q").count() == 2
+    unfit = spark.read.parquet(f"{scratch}/q").collect()
+    assert sorted(r.record for r in unfit) == sorted(lines[1:])
+    assert all(r._raw_filename.endswith("2026-01-01/part-0.json") for r in unfit)
+
+
+def test_land_events_stream_reads_fitting_lines_once(spark, scratch):
+    # Made-up event lines for the test: two are equal, one has neither day nor source.
+    line = '{"event_id": 1, "_ingestion_date": "2026-01-01", "_source_system": "web"}'
+    drop_lines(f"{scratch}/drop", "2026-01-01", [line, line, '{"event_id": 2}'])
+    query = land_events(spark, scratch)
+    assert sum(p.numInputRows for p in query.recentProgress) == 3
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/raw").collect()) == [1, 1, 2]
+    assert spark.read.parquet(f"{scratch}/q").count() == 0
+
+
+def test_land_events_stream_replaces_a_batch_that_is_tried_again(spark, scratch):
+    # Made-up event lines for the test; both batches land rows of one day, and the second has a cut-off line.
+    lines = ['{"event_id": %d, "_ingestion_date": "2026-01-01", "_source_system": "web"}' % i for i in (1, 2)]
+    drop_lines(f"{scratch}/drop", "2026-01-01", lines[:1])
+    land_events(spark, scratch)
+    drop_lines(f"{scratch}/drop", "2026-01-02", [lines[1], lines[1][:20]])
+    land_events(spark, scratch)
+    # As if the run had stopped after writing the second batch, before noting that it is done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch}/ck/commits/{name}")
+    land_events(spark, scratch)
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/raw").collect()) == [1, 2]
+    assert [r.record for r in spark.read.parquet(f"{scratch}/q").collect()] == [lines[1][:20]]
+
+
+def test_land_events_stream_refuses_a_table_of_the_file_sink(spark, scratch):
+    os.makedirs(f"{scratch}/raw/_spark_metadata")
+    with pytest.raises(ValueError, match="new folder"):
+        land_events(spark, scratch)
 
 
 def test_silver_events_drop_late_repeats_across_runs(spark, scratch):
