@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.columns import null_of
 from retail_lake.operators.clean import stamp_processing, trim_strings
-from retail_lake.plans.gold import MONEY_TOTAL, fact_sessions, latest_session_rows
+from retail_lake.plans.gold import MONEY_TOTAL, fact_sessions
 from retail_lake.settings import ANALYTICS_PLATFORMS
 from retail_lake.sources.api import decode_api_records
 from retail_lake.sources.feeds import FEED_COLUMNS, FIELDS, feed_records, latest_records
@@ -70,11 +70,10 @@ def analytics_reconciliation(pages: DataFrame, sessions: DataFrame, events: Data
         F.sum("conversions").alias("reported_conversions"),
         F.sum("totalRevenue").cast(MONEY_TOTAL).alias("reported_revenue"),
     )
-    platforms = latest_session_rows(sessions).select("session_id", F.col("_source_system").alias("platform"))
     own = (
-        fact_sessions(sessions, events)
-        .join(platforms, "session_id")
-        .groupBy("report_date", "platform")
+        fact_sessions(sessions, events, keep=["_source_system"])
+        .where(F.col("session_id").isNotNull())
+        .groupBy("report_date", F.col("_source_system").alias("platform"))
         .agg(
             F.count(F.lit(1)).alias("lake_sessions"),
             F.sum("conversions").alias("lake_conversions"),

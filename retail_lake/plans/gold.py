@@ -6,6 +6,8 @@ is done by the registry (plans.registry). Money sums stay decimal; ratios are do
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,11 +147,12 @@ def session_event_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def fact_sessions(sessions: DataFrame, events: DataFrame | None) -> DataFrame:
+def fact_sessions(sessions: DataFrame, events: DataFrame | None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per session with event counts, purchases and last non-direct channel attribution.
 
     A logged-in session is attributed to the customer's latest session up to and including it,
-    by (session_start, session_id), whose channel is neither null nor 'direct'.
+    by (session_start, session_id), whose channel is neither null nor 'direct'. `keep` names
+    further columns to take over from the session's row.
     """
     base = latest_session_rows(sessions).select(
         "session_id",
@@ -161,6 +164,7 @@ def fact_sessions(sessions: DataFrame, events: DataFrame | None) -> DataFrame:
         "utm_source",
         "utm_medium",
         "utm_campaign",
+        *keep,
     )
     if events is not None:
         with_events = base.join(session_event_totals(events), "session_id", "left")
@@ -201,6 +205,7 @@ def fact_sessions(sessions: DataFrame, events: DataFrame | None) -> DataFrame:
         F.when(F.col("customer_id").isNull(), F.col("channel"))
         .otherwise(F.coalesce(F.col("_last_paid"), F.lit("direct")))
         .alias("attributed_channel"),
+        *keep,
     )
 
 

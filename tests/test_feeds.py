@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from retail_lake import jobs
+from retail_lake.plans.feeds import analytics_reconciliation
 from retail_lake.sources.feeds import FEED_KEYS, feed_records, latest_records
 
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -96,3 +97,27 @@ def test_reconciliation_adds_up_both_sides(spark, data_root):
     assert {(r["report_date"].strftime("%Y%m%d"), r["platform"]): r["reported_sessions"] for r in got if r["report_date"] and r["reported_sessions"] is not None} == reported
     assert sum(r["lake_sessions"] or 0 for r in got) == jobs.fact_sessions_frame(spark, folder).count()
     assert all(r["session_difference"] == r["lake_sessions"] - r["reported_sessions"] for r in got if None not in (r["lake_sessions"], r["reported_sessions"]))
+
+
+def test_reconciliation_takes_the_platform_of_the_latest_session_row(spark):
+    day, later = dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    # Made-up sessions: "a" landed twice, with another platform each time; one has no platform and one no id.
+    rows = [("a", day, "mixpanel"), ("a", later, "google_analytics"), ("b", day, "mixpanel"), ("c", day, None), (None, day, "mixpanel")]
+    sessions = spark.createDataFrame(
+        [(i, 1, None, dt.datetime(2026, 1, 2, 12), "email", None, None, None, landed, system, "f") for i, landed, system in rows],
+        "session_id string, visitor_id bigint, customer_id bigint, session_start timestamp, channel string, utm_source string, "
+        "utm_medium string, utm_campaign string, _ingestion_date date, _source_system string, _raw_filename string",
+    )
+    events = spark.createDataFrame(
+        [("a", "purchase", Decimal("5.00")), ("a", "click", None), ("d", "purchase", Decimal("9.00")), (None, "purchase", Decimal("9.00"))],
+        "session_id string, event_type string, revenue decimal(18,2)",
+    )
+    both = analytics_reconciliation(made_up_pages(spark), sessions, events)
+    got = {r["platform"]: (r["report_date"], r["lake_sessions"], r["lake_conversions"], r["lake_revenue"]) for r in both.collect()}
+    assert got == {
+        "google_analytics": (day, 1, 1, Decimal("5.00")),
+        "mixpanel": (day, 1, 0, Decimal("0.00")),
+        None: (day, 1, 0, Decimal("0.00")),
+    }
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1, plan  # sessions with their events; the platform comes along
