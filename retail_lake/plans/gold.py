@@ -124,13 +124,21 @@ def fact_orders(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
     )
 
 
-def latest_session_rows(sessions: DataFrame) -> DataFrame:
-    """One row per session_id: the latest landing, then the greatest raw file name."""
-    return keep_first(
-        sessions,
-        ["session_id"],
-        _newest_first(sessions, ["_ingestion_date", "_raw_filename"], exclude=["session_id"]),
-    )
+def latest_session_rows(sessions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per session_id: the latest landing, then the greatest raw file name, then the greatest
+    other columns in their order.
+
+    With `columns`, session_id among them, only these are returned. Rows that tie up to the last of
+    them are equal in all of them, so columns after it can't matter: they are neither compared nor
+    shuffled.
+    """
+    landing = ["_ingestion_date", "_raw_filename"]
+    if columns is not None:
+        others = [c for c in sessions.columns if c not in landing]
+        last = max(others.index(c) for c in columns if c in others)
+        sessions = sessions.select(*others[: last + 1], *landing)
+    latest = keep_first(sessions, ["session_id"], _newest_first(sessions, landing, exclude=["session_id"]))
+    return latest if columns is None else latest.select(*columns)
 
 
 def session_event_totals(events: DataFrame) -> DataFrame:
@@ -154,7 +162,8 @@ def fact_sessions(sessions: DataFrame, events: DataFrame | None, keep: Sequence[
     by (session_start, session_id), whose channel is neither null nor 'direct'. `keep` names
     further columns to take over from the session's row.
     """
-    base = latest_session_rows(sessions).select(
+    used = ["session_id", "visitor_id", "customer_id", "session_start", "channel", "utm_source", "utm_medium", "utm_campaign", *keep]
+    base = latest_session_rows(sessions, used).select(
         "session_id",
         "visitor_id",
         "customer_id",

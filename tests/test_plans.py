@@ -8,6 +8,7 @@ import re
 
 from retail_lake import jobs
 from retail_lake.operators import dedup, profile
+from retail_lake.plans import gold
 from retail_lake.sources.zones import scan_raw, scan_raw_range
 
 
@@ -41,6 +42,30 @@ def test_keep_newest_limits_rows_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in before_shuffle, plan
 
 
+def test_session_facts_shuffle_no_columns_that_cannot_matter(spark, scratch):
+    day = dt.date(2026, 1, 2)
+    columns = ["session_id", "visitor_id", "customer_id", "session_start", "session_end", "channel", "utm_source", "utm_medium", "utm_campaign", "landing_page", "_ingestion_date", "_raw_filename"]
+    start, end = dt.datetime(2026, 1, 2, 12), dt.datetime(2026, 1, 2, 13)
+    # Made-up rows: copies of "a" tie up to session_end, which decides although it isn't returned; those of "b" tie
+    # in all but the page; two rows have no id, of which the later landing counts.
+    rows = [
+        ("a", 1, 7, start, start, "social", None, None, None, "/z", day, "f"),
+        ("a", 1, 7, start, end, "email", None, None, None, "/a", day, "f"),
+        ("b", 2, 7, end, end, "direct", None, None, None, "/a", day, "f"),
+        ("b", 2, 7, end, end, "direct", None, None, None, "/b", day, "f"),
+        (None, 3, 7, end, end, None, None, None, None, None, day, "f"),
+        (None, 4, None, end, end, None, None, None, None, None, day, "g"),
+    ]
+    types = "string, bigint, bigint, timestamp, timestamp, string, string, string, string, string, date, string".split(", ")
+    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, types))
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/sessions")
+    facts = gold.fact_sessions(spark.read.parquet(f"{scratch}/sessions"), None)
+    got = {r.session_id: (r.visitor_id, r.channel, r.attributed_channel) for r in facts.collect()}
+    assert got == {"a": (1, "email", "email"), "b": (2, "direct", "email"), None: (4, None, None)}
+    assert facts.count() == 3
+    assert "landing_page" not in plan_text(facts)
+
+
 def test_profile_groups_by_narrow_rows_in_wide_tables(spark):
     wide = spark.range(3).selectExpr("id", *[f"cast(id + {i} as string) as c{i}" for i in range(20)])
     plan = plan_text(profile.profile_table(wide))
